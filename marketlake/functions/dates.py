@@ -115,7 +115,7 @@ def article_date(date_text: Column | str) -> Column:
     """
     trimmed = F.regexp_replace(_col(date_text), r"(?U)^\s+|\s+$", "")
     iso = F.regexp_extract(trimmed, _LEADING_ISO_DATE, 1)
-    return F.when(iso != "", F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(iso != "", F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def year_month(d: Column | str) -> list[Column]:
