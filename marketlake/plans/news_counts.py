@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.dates import article_date, previous_month, previous_year, as_local
+from marketlake.functions.dates import article_date, previous_month, previous_year
 from marketlake.operators.mentions import mentions
 from marketlake.sources.sinks import replace_partitions
 from marketlake.sources.tables import read_table
@@ -144,5 +144,3 @@ def run_news_backfill(spark: SparkSession, articles_root: str, out_root: str) ->
     replace_partitions(count_by_month(articles), f"{out_root}/news_monthly", ["year", "month"])
     replace_partitions(count_by_year(articles), f"{out_root}/news_yearly", ["year"])
 
-
-__all__ = ["as_local"]

@@ -160,8 +160,7 @@ def crawl_yield(spark: SparkSession, root: str) -> DataFrame:
                            F.count(F.lit(1)).alias("pages"),
                            F.count_if(F.col("status") == 200).alias("ok_pages"),
                            F.sum(F.size("_parts.links")).cast("long").alias("items")))
-    per_url = (items_of(parsed).groupBy("crawl_id", "url").agg()
-               if False else items_of(parsed).select("crawl_id", "url").distinct())
+    per_url = items_of(parsed).select("crawl_id", "url").distinct()
     urls = (per_url.join(stored, "url", "left")
                    .groupBy("crawl_id")
                    .agg(F.count(F.lit(1)).alias("distinct_urls"),
