@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql import types as T
 
 from marketlake import schemas
 from marketlake.functions.dates import (
@@ -68,7 +69,7 @@ def ingest_quotes(quotes: DataFrame, tickers: DataFrame, prices_path: str) -> Da
 
 def read_prices(spark: SparkSession, prices_path: str) -> DataFrame:
     """The prices table with its declared schema (``date`` is the partition column)."""
-    schema = schemas.QUOTES.add("date", "date")
+    schema = T.StructType(schemas.QUOTES.fields + [T.StructField("date", T.DateType())])
     return spark.read.schema(schema).parquet(prices_path)
 
 
