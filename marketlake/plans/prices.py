@@ -56,21 +56,32 @@ def quote_ingest(spark: SparkSession, root: str) -> DataFrame:
     return universe_rows(quotes, tickers).select(*QUOTE_COLUMNS)
 
 
+def with_storage_keys(rows: DataFrame) -> DataFrame:
+    """Add the prices table's ``date`` (local) and ``month`` (its first day,
+    the partition column)."""
+    dated = with_local_date(rows)
+    return dated.withColumn("month", F.trunc("date", "MM"))
+
+
 def ingest_quotes(quotes: DataFrame, tickers: DataFrame, prices_path: str) -> DataFrame:
     """Append cleaned universe quotes to the prices table at ``prices_path``.
 
-    The table is partitioned by local ``date``; the anti join on
-    ``(date, seq)`` only reads the stored partitions the batch touches, and a
+    The table is partitioned by local month; the anti join on
+    ``(month, seq)`` only reads the stored months the batch touches (late
+    rows reach back 60 days, so a daily batch touches two or three), and a
     rerun on the same input appends nothing.  Returns the appended rows.
     """
-    rows = with_local_date(universe_rows(quotes, tickers))
-    return append_new_rows(rows, prices_path, keys=["date", "seq"], partition_by=["date"])
+    rows = with_storage_keys(universe_rows(quotes, tickers))
+    return append_new_rows(rows, prices_path, keys=["month", "seq"], partition_by=["month"])
+
+
+PRICES_SCHEMA = T.StructType(schemas.QUOTES.fields + [T.StructField("date", T.DateType()),
+                                                      T.StructField("month", T.DateType())])
 
 
 def read_prices(spark: SparkSession, prices_path: str) -> DataFrame:
-    """The prices table with its declared schema (``date`` is the partition column)."""
-    schema = T.StructType(schemas.QUOTES.fields + [T.StructField("date", T.DateType())])
-    return spark.read.schema(schema).parquet(prices_path)
+    """The prices table with its declared schema (``month`` is the partition column)."""
+    return spark.read.schema(PRICES_SCHEMA).parquet(prices_path)
 
 
 def quote_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -299,7 +310,7 @@ def run_daily_job(spark: SparkSession, root: str, prices_path: str, bars_path: s
     """Daily job: ingest landed quotes, then replace the latest date's bars."""
     quotes, tickers = _inputs(spark, root)
     ingest_quotes(quotes, tickers, prices_path)
-    prices = read_prices(spark, prices_path).drop("date")
+    prices = read_prices(spark, prices_path).drop("date", "month")
     bars = bars_by_date(latest_day_rows(prices))
     replace_partitions(bars, bars_path, ["date"])
     return bars
@@ -308,7 +319,7 @@ def run_daily_job(spark: SparkSession, root: str, prices_path: str, bars_path: s
 def run_monthly_job(spark: SparkSession, prices_path: str, bars_path: str, as_of=DEFAULT_MONTHLY_AS_OF) -> DataFrame:
     """Monthly job over the prices table; a rerun replaces the month's bars."""
     period = previous_month(as_of)
-    prices = read_prices(spark, prices_path).drop("date").filter(period.ts_filter("ts"))
+    prices = read_prices(spark, prices_path).drop("date", "month").filter(period.ts_filter("ts"))
     bars = bars_by_month(prices)
     replace_partitions(bars, bars_path, ["year", "month"])
     return bars
@@ -317,7 +328,7 @@ def run_monthly_job(spark: SparkSession, prices_path: str, bars_path: str, as_of
 def run_yearly_job(spark: SparkSession, prices_path: str, bars_path: str, as_of=DEFAULT_YEARLY_AS_OF) -> DataFrame:
     """Yearly job over the prices table; a rerun replaces the year's bars."""
     period = previous_year(as_of)
-    prices = read_prices(spark, prices_path).drop("date").filter(period.ts_filter("ts"))
+    prices = read_prices(spark, prices_path).drop("date", "month").filter(period.ts_filter("ts"))
     bars = bars_by_year(prices)
     replace_partitions(bars, bars_path, ["year"])
     return bars
@@ -325,7 +336,7 @@ def run_yearly_job(spark: SparkSession, prices_path: str, bars_path: str, as_of=
 
 def run_backfill(spark: SparkSession, prices_path: str, out_root: str) -> None:
     """Write all daily, monthly and yearly bars from the prices table."""
-    prices = read_prices(spark, prices_path).drop("date")
+    prices = read_prices(spark, prices_path).drop("date", "month")
     replace_partitions(bars_by_date(prices), f"{out_root}/bars_daily", ["date"])
     replace_partitions(bars_by_month(prices), f"{out_root}/bars_monthly", ["year", "month"])
     replace_partitions(bars_by_year(prices), f"{out_root}/bars_yearly", ["year"])

@@ -21,10 +21,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def clustered_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Range-partition rows by the output partition columns before a
+    partitioned write.
+
+    Each task then holds a contiguous run of partition values, so the write
+    produces about one file per task plus one per partition value, instead of
+    one file per (task, value) pair; range bounds are sampled, so a large
+    partition value is still spread over several tasks.
+    """
+    return df.repartitionByRange(*partition_by)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the
     partitions present in ``df`` (a rerun never duplicates rows)."""
-    (df.write.format(fmt)
+    (clustered_for_write(df, partition_by).write.format(fmt)
        .mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
@@ -47,16 +59,21 @@ def append_new_rows(
 ) -> DataFrame:
     """Append the rows of ``df`` whose ``keys`` are not yet stored at ``path``.
 
-    When the stored table is partitioned and ``keys`` include the partition
-    columns, the anti join prunes the stored scan to the partitions the batch
-    touches (dynamic partition pruning).  Returns the rows that were new.
+    When ``keys`` include the partition columns, the stored side is first
+    narrowed to the partition values present in ``df`` (a semi join on
+    partition columns, which Spark turns into partition pruning), so only the
+    partitions the batch touches are read.  Returns the rows that were new.
     """
     spark = df.sparkSession
-    stored = stored_or_empty(spark, path, df.schema, fmt)
-    new = df.join(stored.select(*keys), keys, "left_anti")
-    writer = new.write.format(fmt).mode("append")
+    stored = stored_or_empty(spark, path, df.schema, fmt).select(*keys)
+    parts = [c for c in (partition_by or []) if c in keys]
+    if parts:
+        stored = stored.join(df.select(*parts).distinct(), parts, "left_semi")
+    new = df.join(stored, keys, "left_anti")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = clustered_for_write(new, partition_by).write.format(fmt).mode("append").partitionBy(*partition_by)
+    else:
+        writer = new.write.format(fmt).mode("append")
     writer.save(path)
     return new
 

@@ -4,9 +4,10 @@ Quotes arrive as Parquet files, in landing (``seq``) order, up to 60 days
 late, and a batch may land twice.  Each micro-batch:
 
 1. cleans its rows (universe, NaN as null, once per seq) and appends the ones
-   whose ``(date, seq)`` is not stored yet to the prices table;
+   whose ``(month, seq)`` is not stored yet to the prices table;
 2. for daily bars, recomputes the bars of the local dates the batch touched
-   from the prices table (partition-pruned) and replaces those partitions.
+   from the prices table (month partitions pruned, then the touched dates)
+   and replaces those date partitions of the bars table.
 
 No streaming state is kept, so lateness has no bound and the result always
 equals the batch backfill over the same rows.
@@ -18,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import schemas
 from marketlake.operators.dimensions import sized_broadcast
-from marketlake.operators.quotes import universe_rows, with_local_date
-from marketlake.plans.prices import QUOTE_COLUMNS, bars_by_date, read_prices
+from marketlake.operators.quotes import universe_rows
+from marketlake.plans.prices import QUOTE_COLUMNS, bars_by_date, read_prices, with_storage_keys
 from marketlake.session import scratch_path
 from marketlake.sources.sinks import append_new_rows, replace_partitions
 from marketlake.sources.tables import read_table
@@ -38,15 +39,18 @@ def quote_stream(spark: SparkSession, folder: str, glob: str | None = None,
 
 def ingest_batch(batch: DataFrame, tickers: DataFrame, prices_path: str) -> DataFrame:
     """Append the batch's new cleaned rows; returns the cleaned batch rows."""
-    rows = with_local_date(universe_rows(batch, tickers))
-    append_new_rows(rows, prices_path, keys=["date", "seq"], partition_by=["date"])
+    rows = with_storage_keys(universe_rows(batch, tickers))
+    append_new_rows(rows, prices_path, keys=["month", "seq"], partition_by=["month"])
     return rows
 
 
-def refresh_daily_bars(spark: SparkSession, dates: DataFrame, prices_path: str, bars_path: str) -> None:
-    """Recompute and replace the daily bars of ``dates`` from the prices table."""
-    touched = sized_broadcast(dates.distinct())
-    prices = read_prices(spark, prices_path).join(touched, "date", "left_semi").drop("date")
+def refresh_daily_bars(spark: SparkSession, days: DataFrame, prices_path: str, bars_path: str) -> None:
+    """Recompute and replace the daily bars of the ``(month, date)`` pairs in
+    ``days`` from the prices table."""
+    touched = sized_broadcast(days.distinct())
+    prices = (read_prices(spark, prices_path)
+              .join(touched, ["month", "date"], "left_semi")
+              .drop("date", "month"))
     replace_partitions(bars_by_date(prices), bars_path, ["date"])
 
 
@@ -61,7 +65,7 @@ def run_daily_bars(spark: SparkSession, stream: DataFrame, tickers: DataFrame,
                    prices_path: str, bars_path: str, checkpoint: str) -> None:
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = ingest_batch(batch, tickers, prices_path)
-        refresh_daily_bars(spark, rows.select("date"), prices_path, bars_path)
+        refresh_daily_bars(spark, rows.select("month", "date"), prices_path, bars_path)
     run_available(stream, persisted(process), checkpoint)
 
 
