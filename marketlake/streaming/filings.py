@@ -23,10 +23,14 @@ from marketlake.streaming.runner import persisted, run_available
 
 RECORD_COLUMNS = ["path", "ticker", "year", "period_code", *METRICS]
 
+# Fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def archive_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Downloaded archives as a ``binaryFile`` stream in the archive schema."""
     reader = (spark.readStream.format("binaryFile")
+              .schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", "*.zip")
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
