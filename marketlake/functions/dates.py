@@ -95,6 +95,18 @@ def previous_year(as_of, tz: str = EXCHANGE_TZ) -> Period:
     return Period(year, None, _to_utc_micros(start), _to_utc_micros(end))
 
 
+def local_day_of(micros: int, tz: str = EXCHANGE_TZ) -> tuple[dt.date, int, int]:
+    """Local date of the instant ``micros`` (UTC microseconds) and the UTC
+    microsecond bounds ``[start, end)`` of that local day."""
+    zone = ZoneInfo(tz)
+    instant = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+    day = instant.astimezone(zone).date()
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=zone)
+    nxt = day + dt.timedelta(days=1)
+    end = dt.datetime(nxt.year, nxt.month, nxt.day, tzinfo=zone)
+    return day, _to_utc_micros(start), _to_utc_micros(end)
+
+
 def day_start_utc(ts: Column | str, tz: str = EXCHANGE_TZ) -> Column:
     """UTC instant of local midnight starting the local day of ``ts``."""
     midnight_local = F.floor(local_micros(ts, tz) / F.lit(MICROS_PER_DAY)) * F.lit(MICROS_PER_DAY)

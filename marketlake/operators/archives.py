@@ -67,11 +67,16 @@ def expand_archive(content: bytes | None, suffix: str = INSTANCE_SUFFIX) -> dict
     return {"open_error": None, "read_error": read_error, "members": members}
 
 
-@F.pandas_udf(CONTENTS_TYPE)
-def archive_contents(content: pd.Series) -> pd.DataFrame:
+def _archive_contents(content: pd.Series) -> pd.DataFrame:
     rows = [expand_archive(c) for c in content]
     return pd.DataFrame({
         "open_error": [r["open_error"] for r in rows],
         "read_error": [r["read_error"] for r in rows],
         "members": [r["members"] for r in rows],
     })
+
+
+# Pure, but non-deterministic to Catalyst: filters on its output are then not
+# pushed below joins, so each archive is expanded once and only after the
+# archives to read have been selected.
+archive_contents = F.pandas_udf(_archive_contents, CONTENTS_TYPE).asNondeterministic()

@@ -178,17 +178,21 @@ LISTING_TYPE = T.StructType([
 ])
 
 
-@F.pandas_udf(LISTING_TYPE)
-def listing_parts(html: pd.Series) -> pd.DataFrame:
+def _listing_parts(html: pd.Series) -> pd.DataFrame:
     parsed = [parse_listing(h) for h in html]
     return pd.DataFrame({"links": [p["links"] for p in parsed], "dates": [p["dates"] for p in parsed]})
 
 
-@F.pandas_udf(T.StringType())
-def body_text(html: pd.Series) -> pd.Series:
+def _body_text(html: pd.Series) -> pd.Series:
     return pd.Series([parse_body(h) for h in html], dtype=object)
 
 
+# The parsers are pure, but marking the UDFs non-deterministic keeps Catalyst
+# from copying them into pushed-down filters, so each page is parsed once.
+listing_parts = F.pandas_udf(_listing_parts, LISTING_TYPE).asNondeterministic()
+body_text = F.pandas_udf(_body_text, T.StringType()).asNondeterministic()
+
+
 def absolute_url(href: Column, base: str) -> Column:
     """``href`` when it starts with ``http``, else ``base + href``."""
     return F.when(href.startswith("http"), href).otherwise(F.concat(F.lit(base), href))

@@ -36,8 +36,13 @@ def bare_ticker(ticker: Column | str) -> Column:
 
 
 def universe_codes(tickers: DataFrame) -> DataFrame:
-    """Distinct universe codes, broadcast when the universe is small."""
-    return sized_broadcast(tickers.select(F.col("ticker").alias("_code")).distinct())
+    """Universe codes, broadcast when the universe is small.
+
+    Codes are unique in the universe, and the semi and left joins below do
+    not multiply rows on repeated codes anyway, so no ``distinct`` (and no
+    shuffle) is needed.
+    """
+    return sized_broadcast(tickers.select(F.col("ticker").alias("_code")))
 
 
 def in_universe(quotes: DataFrame, tickers: DataFrame) -> DataFrame:

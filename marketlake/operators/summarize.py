@@ -73,7 +73,6 @@ def summarize(body: Column, max_len: Column, min_len: Column,
               model_factory: Callable[[], SummaryModel] = default_model) -> Column:
     """Struct ``(summary, is_fallback)`` for each body."""
 
-    @F.pandas_udf(SUMMARY_TYPE)
     def _summarize(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         model = model_factory()
         for texts, hi, lo in batches:
@@ -87,4 +86,7 @@ def summarize(body: Column, max_len: Column, min_len: Column,
                     fallback.append(True)
             yield pd.DataFrame({"summary": summaries, "is_fallback": fallback})
 
-    return _summarize(body, max_len, min_len)
+    # Non-deterministic to Catalyst so the model call is never duplicated
+    # into another operator; it runs once per body.
+    udf = F.pandas_udf(_summarize, SUMMARY_TYPE).asNondeterministic()
+    return udf(body, max_len, min_len)

@@ -162,7 +162,11 @@ def parse_instance(xml: str | None) -> dict:
     return out
 
 
-@F.pandas_udf(INSTANCE_TYPE)
-def instance_parts(xml: pd.Series) -> pd.DataFrame:
+def _instance_parts(xml: pd.Series) -> pd.DataFrame:
     rows = [parse_instance(x) for x in xml]
     return pd.DataFrame({f.name: [r[f.name] for r in rows] for f in INSTANCE_TYPE.fields})
+
+
+# Pure, but non-deterministic to Catalyst so filters on its output do not
+# duplicate the parse below them: each instance is parsed once.
+instance_parts = F.pandas_udf(_instance_parts, INSTANCE_TYPE).asNondeterministic()

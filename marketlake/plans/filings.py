@@ -29,6 +29,7 @@ from marketlake.operators.facts import (
     metric_values,
     with_metric_sources,
 )
+from marketlake.operators.dimensions import sized_broadcast
 from marketlake.operators.matching import with_first_code
 from marketlake.operators.xbrl import instance_parts
 from marketlake.sources.sinks import replace_partitions, stored_or_empty, write_quarantine
@@ -173,7 +174,9 @@ def filing_records(links: DataFrame, archives: DataFrame, tickers: DataFrame,
     with a null ticker, so a newer empty copy can replace an older record.
     """
     copies = newest_copy(links, archives.select("path", "modification_time"))
-    needed = archives.join(copies.select("path").distinct(), "path", "left_semi")
+    # Archive bytes are large: select the needed copies with a broadcast
+    # (size-checked) semi join so ``content`` is never shuffled.
+    needed = archives.join(sized_broadcast(copies.select("path").distinct()), "path", "left_semi")
     docs = documents_with_metrics(instance_members(needed), tickers)
     firsts = first_valid(docs, ["member", "member_pos", "ticker", *_SRC])
     return copies.join(firsts, "path", "left" if keep_empty else "inner")

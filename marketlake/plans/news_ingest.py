@@ -7,7 +7,8 @@ Pipeline (each step a Spark operator):
 2. skip URLs already stored (left anti join) *before* any body is read or
    summarised;
 3. keep each URL's first sighting by (page fetched_at, crawl_id, pos);
-4. read bodies only for the remaining URLs, earliest 200 page with a body;
+4. join the remaining URLs to their 200 pages, parse those bodies only, and
+   keep the earliest page with a body;
 5. summarise (pandas UDF, model loaded once per task) and append.
 """
 
@@ -79,15 +80,20 @@ def first_sighting(items: DataFrame) -> DataFrame:
                  .select("url", "_f.*", "occurrences"))
 
 
-def earliest_bodies(article_pages: DataFrame, urls: DataFrame) -> DataFrame:
-    """Per wanted URL, the body of its earliest-fetched 200 page that has one.
+def with_earliest_body(candidates: DataFrame, article_pages: DataFrame) -> DataFrame:
+    """Candidates (one row per URL) with the body of the URL's earliest-fetched
+    200 page that has one; candidates without such a page are dropped.
 
-    Pages are narrowed to wanted URLs and status 200 before parsing.
+    Pages are joined to the candidates before parsing, so only wanted pages
+    are parsed, and the candidate columns travel with the body through one
+    ordered pick (``min_by`` on ``fetched_at``) - the listing is parsed once.
     """
-    wanted = (article_pages.filter(F.col("status") == 200)
-                           .join(urls.select("url").distinct(), "url", "left_semi"))
-    bodies = page_bodies(wanted).filter(F.col("body").isNotNull())
-    return bodies.groupBy("url").agg(F.min_by("body", "fetched_at").alias("body"))
+    cols = [c for c in candidates.columns if c != "url"]
+    pages = (article_pages.filter(F.col("status") == 200).select("url", "fetched_at", "html")
+             .join(candidates, "url", "inner"))
+    bodies = pages.select("url", "fetched_at", *cols, body_text("html").alias("body")).filter(F.col("body").isNotNull())
+    pick = F.min_by(F.struct(*cols, "body"), "fetched_at")
+    return bodies.groupBy("url").agg(pick.alias("_p")).select("url", "_p.*")
 
 
 def with_summary(articles: DataFrame, model_factory=default_model) -> DataFrame:
@@ -100,9 +106,8 @@ def new_articles(listing_pages: DataFrame, article_pages: DataFrame, stored: Dat
                  model_factory=default_model, max_page: int = MAX_PAGE) -> DataFrame:
     """Articles to store: new URLs of pages 1..max_page with a body, summarised."""
     pages = listing_pages.filter(F.col("page").between(1, max_page))
-    candidates = first_sighting(unseen(extract_items(pages), stored))
-    bodies = earliest_bodies(article_pages, candidates)
-    storable = candidates.join(bodies, "url", "inner").select("url", "title", "date_text", "body")
+    candidates = first_sighting(unseen(extract_items(pages), stored)).select("url", "title", "date_text")
+    storable = with_earliest_body(candidates, article_pages)
     return with_summary(storable, model_factory).select(*ARTICLE_COLUMNS)
 
 
@@ -199,8 +204,8 @@ def news_ingest(spark: SparkSession, root: str) -> DataFrame:
 def article_summaries(spark: SparkSession, root: str) -> DataFrame:
     """New article bodies with their summary and whether the summariser fell back."""
     listing = read_table(spark, root, "listing_pages").filter(F.col("page").between(1, MAX_PAGE))
-    candidates = first_sighting(unseen(extract_items(listing), read_table(spark, root, "articles")))
-    bodies = earliest_bodies(read_table(spark, root, "article_pages"), candidates)
+    candidates = first_sighting(unseen(extract_items(listing), read_table(spark, root, "articles"))).select("url")
+    bodies = with_earliest_body(candidates, read_table(spark, root, "article_pages"))
     words = word_count("body")
     s = summarize(F.col("body"), summary_max_len(words), summary_min_len(words))
     return bodies.select("url", "body", words.alias("word_count"),
@@ -225,8 +230,8 @@ def news_crawl_replay(spark: SparkSession, root: str) -> DataFrame:
     firsts = (ordered.groupBy("url")
                      .agg(F.min_by(F.struct("crawl_id", "title", "date_text"), order).alias("_f"))
                      .select("url", "_f.*"))
-    bodies = earliest_bodies(read_table(spark, root, "article_pages"), firsts)
-    return firsts.join(bodies, "url", "inner").select("url", "crawl_id", "title", "date_text", "body")
+    stored = with_earliest_body(firsts, read_table(spark, root, "article_pages"))
+    return stored.select("url", "crawl_id", "title", "date_text", "body")
 
 
 # --------------------------------------------------------------------------

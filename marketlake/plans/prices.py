@@ -8,18 +8,18 @@ outside it before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 from pyspark.sql import types as T
 
 from marketlake import schemas
 from marketlake.functions.dates import (
-    MICROS_PER_DAY,
-    day_start_utc,
     local_date,
+    local_day_of,
     previous_month,
     previous_year,
+    utc_instant,
 )
 from marketlake.operators.dimensions import sized_broadcast
 from marketlake.operators.ohlcv import ohlcv
@@ -143,16 +143,19 @@ def bars_by_year(rows: DataFrame) -> DataFrame:
             .select("ticker", "year", *BAR_COLUMNS))
 
 
-def latest_day_rows(rows: DataFrame) -> DataFrame:
-    """Rows on the table-wide latest local date.
+def latest_day_filter(rows: DataFrame) -> Column:
+    """Filter keeping the rows of ``rows``' latest local date.
 
-    The latest instant is a scalar subquery; the filter is a one-day UTC
-    range on ``ts`` around it.
+    The latest instant is read first (one aggregate over ``ts``, exact as
+    microseconds); the day then becomes a literal UTC range on ``ts`` that
+    reaches the Parquet scan, so only row groups of that day are decoded.
+    Empty input keeps nothing.
     """
-    latest = rows.agg(F.max("ts")).scalar()
-    start = day_start_utc(latest)
-    end = F.timestamp_micros(F.unix_micros(start) + F.lit(MICROS_PER_DAY))
-    return rows.filter((F.col("ts") >= start) & (F.col("ts") < end))
+    latest = rows.agg(F.max(F.unix_micros("ts"))).first()[0]
+    if latest is None:
+        return F.lit(False)
+    _, start, end = local_day_of(latest)
+    return (F.col("ts") >= utc_instant(start)) & (F.col("ts") < utc_instant(end))
 
 
 def daily_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -161,8 +164,8 @@ def daily_bars(spark: SparkSession, root: str) -> DataFrame:
     A ticker without a row that day gets no bar.
     """
     quotes, tickers = _inputs(spark, root)
-    day = latest_day_rows(in_universe(quotes, tickers))
-    return bars_by_date(once_per_seq(nan_to_null(day)))
+    day = latest_day_filter(in_universe(quotes.select("ticker", "ts"), tickers))
+    return bars_by_date(universe_rows(quotes.filter(day), tickers))
 
 
 def monthly_bars(spark: SparkSession, root: str, as_of=DEFAULT_MONTHLY_AS_OF) -> DataFrame:
@@ -310,8 +313,9 @@ def run_daily_job(spark: SparkSession, root: str, prices_path: str, bars_path: s
     """Daily job: ingest landed quotes, then replace the latest date's bars."""
     quotes, tickers = _inputs(spark, root)
     ingest_quotes(quotes, tickers, prices_path)
-    prices = read_prices(spark, prices_path).drop("date", "month")
-    bars = bars_by_date(latest_day_rows(prices))
+    prices = read_prices(spark, prices_path)
+    day = latest_day_filter(prices)
+    bars = bars_by_date(prices.filter(day).drop("date", "month"))
     replace_partitions(bars, bars_path, ["date"])
     return bars
 
