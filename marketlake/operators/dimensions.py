@@ -18,8 +18,9 @@ BROADCAST_MAX_ROWS = 1_000_000
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 
-    Counting a Parquet dimension reads only file footers.
+    The check counts at most ``max_rows + 1`` rows, so it stops early on a
+    large input.
     """
-    if df.count() <= max_rows:
+    if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

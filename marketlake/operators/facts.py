@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.numbers import to_number
+from marketlake.functions.numbers import DECIMAL_NUMBER
 from marketlake.operators.xbrl import FACT_PREFIX
 
 CURRENT_CONTEXT = "CurrentYear"
@@ -48,22 +48,26 @@ METRICS = list(METRIC_TAGS)
 TAGS = sorted({t for tags in METRIC_TAGS.values() for t in tags})
 
 
-def _current(ctx: Column) -> Column:
-    return F.coalesce(ctx.contains(CURRENT_CONTEXT), F.lit(False))
+def tag_value_sql(facts: str, tag: str) -> str:
+    """SQL expression: chosen text of tag ``tag`` in the ``facts`` array, or null.
 
-
-def tag_value(facts: Column, tag: str) -> Column:
-    """Chosen text of tag ``tag`` in a document's ``facts`` array, or null."""
+    Written as one SQL expression (one round trip to build it) rather than as
+    nested column calls.  ``get`` returns null past the end of an array.
+    """
     name = FACT_PREFIX + tag
-    occ = F.filter(facts, lambda f: f["name"] == name)
-    preferred = F.filter(occ, lambda f: f["text"].isNotNull() & (_current(f["context_ref"]) | (f["n_attrs"] == 0)))
-    repeated = F.coalesce(F.get(preferred, 0)["text"], F.get(occ, 0)["text"])
-    single = F.get(occ, 0)
-    kids = F.filter(single["children"],
-                    lambda c: c["text"].isNotNull() & (c["n_attrs"] > 0) & ~c["repeated"])
-    nested = F.coalesce(F.get(F.filter(kids, lambda c: _current(c["context_ref"])), 0)["text"],
-                        F.get(kids, 0)["text"])
-    return F.when(F.size(occ) > 1, repeated).when(F.size(occ) == 1, F.coalesce(single["text"], nested))
+    occ = f"filter({facts}, f -> f.name = '{name}')"
+    current = "coalesce(contains({v}.context_ref, '" + CURRENT_CONTEXT + "'), false)"
+    preferred = f"filter({occ}, f -> f.text IS NOT NULL AND ({current.format(v='f')} OR f.n_attrs = 0))"
+    repeated = f"coalesce(get({preferred}, 0).text, get({occ}, 0).text)"
+    kids = f"filter(get({occ}, 0).children, c -> c.text IS NOT NULL AND c.n_attrs > 0 AND NOT c.repeated)"
+    nested = f"coalesce(get(filter({kids}, c -> {current.format(v='c')}), 0).text, get({kids}, 0).text)"
+    single = f"coalesce(get({occ}, 0).text, {nested})"
+    return f"CASE WHEN size({occ}) > 1 THEN {repeated} WHEN size({occ}) = 1 THEN {single} END"
+
+
+def tag_value(facts: str, tag: str) -> Column:
+    """Chosen text of tag ``tag`` in the array column named ``facts``, or null."""
+    return F.expr(tag_value_sql(facts, tag))
 
 
 def _tag_col(tag: str) -> str:
@@ -76,13 +80,15 @@ def with_metric_sources(df: DataFrame, facts: str = "facts") -> DataFrame:
     Tag values are computed once per tag in a first projection and shared by
     the metrics that list the same tag.
     """
-    tagged = df.withColumns({_tag_col(t): tag_value(F.col(facts), t) for t in TAGS})
+    tagged = df.withColumns({_tag_col(t): tag_value(facts, t) for t in TAGS})
+    number = DECIMAL_NUMBER.replace("\\", "\\\\")
     metric_cols = {}
     for metric, tags in METRIC_TAGS.items():
-        raw = F.coalesce(*[F.col(_tag_col(t)) for t in tags])
-        source = F.coalesce(*[F.when(F.col(_tag_col(t)).isNotNull(), F.lit(t)) for t in tags])
-        metric_cols[f"_src_{metric}"] = F.struct(source.alias("tag"), raw.alias("raw_text"),
-                                                 to_number(raw).alias("value"))
+        raw = "coalesce(" + ", ".join(_tag_col(t) for t in tags) + ")"
+        source = "coalesce(" + ", ".join(f"CASE WHEN {_tag_col(t)} IS NOT NULL THEN '{t}' END" for t in tags) + ")"
+        value = f"CASE WHEN {raw} RLIKE '{number}' THEN CAST({raw} AS DOUBLE) END"
+        metric_cols[f"_src_{metric}"] = F.expr(
+            f"named_struct('tag', {source}, 'raw_text', {raw}, 'value', {value})")
     return tagged.withColumns(metric_cols).drop(*[_tag_col(t) for t in TAGS])
 
 

@@ -25,8 +25,10 @@ def with_first_code(df: DataFrame, text: Column, out: str, tickers: DataFrame,
     ``key`` must identify a row of ``df`` (used only by the join strategy).
     """
     codes = tickers.select("ticker", "priority")
-    if codes.count() <= literal_max:
-        ordered = [r["ticker"] for r in codes.orderBy("priority", "ticker").collect()]
+    # One bounded read both checks the size and fetches a small universe.
+    head = codes.orderBy("priority", "ticker").limit(literal_max + 1).collect()
+    if len(head) <= literal_max:
+        ordered = [r["ticker"] for r in head]
         arr = F.array(*[F.lit(c) for c in ordered]) if ordered else F.array().cast("array<string>")
         return df.withColumn(out, F.get(F.filter(arr, lambda c: text.contains(c)), 0))
     return _join_first_code(df, text, out, codes, key)

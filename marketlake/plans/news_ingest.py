@@ -121,14 +121,17 @@ def listing_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Listing pages that yield no item: 'http_error' when not 200, else 'no_items'."""
+    """Listing pages that yield no item: 'http_error' when not 200, else 'no_items'.
+
+    A landed page is one row per (crawl_id, page), so this is a per-row
+    projection and filter with no shuffle.
+    """
     pages = read_table(spark, root, "listing_pages")
     parsed = pages.select("crawl_id", "page", "fetched_at", "status",
                           F.size(listing_parts("html")["links"]).alias("_n"))
     reason = F.when(F.col("status") != 200, F.lit("http_error")).otherwise(F.lit("no_items"))
     return (parsed.filter(F.coalesce(F.col("_n"), F.lit(0)) <= 0)
-                  .select("crawl_id", "page", "fetched_at", "status", reason.alias("reason"))
-                  .dropDuplicates(["crawl_id", "page"]))
+                  .select("crawl_id", "page", "fetched_at", "status", reason.alias("reason")))
 
 
 def article_bodies(spark: SparkSession, root: str) -> DataFrame:
