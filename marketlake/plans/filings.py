@@ -364,9 +364,7 @@ def financials_all_periods(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_financials(spark: SparkSession, root: str) -> DataFrame:
     """One record per (ticker, year, period_code): the newest archive wins."""
-    recs = all_records(spark, root).select("ticker", "year", "period_code", "path", "modification_time",
-                                           *metric_values())
-    return newest_per_key(recs).drop("modification_time")
+    return newest_per_key(latest_financial_records(spark, root)).drop("modification_time")
 
 
 def newest_per_key(records: DataFrame) -> DataFrame:
@@ -424,14 +422,25 @@ def run_backfill(spark: SparkSession, root: str, out_path: str) -> DataFrame:
 def merge_latest(spark: SparkSession, records: DataFrame, table_path: str) -> DataFrame:
     """Upsert ``records`` into the financials table keyed by (ticker, year, period_code).
 
-    The newest archive by (modification_time, path) wins; merging only older
-    archives changes nothing.  Touched ``year`` partitions are rewritten.
+    ``records`` has the columns of ``latest_financials`` plus
+    ``modification_time``.  The newest archive by (modification_time, path)
+    wins; merging only older archives changes nothing.  Only the ``year``
+    partitions the batch touches are read and rewritten; the merged rows are
+    checkpointed first because they are computed from the table being
+    replaced.
     """
     schema = records.schema
     stored = stored_or_empty(spark, table_path, schema)
     touched = records.select("year").distinct()
     merged = newest_per_key(stored.join(touched, "year", "left_semi").unionByName(records))
-    out = ensure_checkpoint_dir(spark) and merged.select(*schema.names).checkpoint()
+    ensure_checkpoint_dir(spark)
+    out = merged.select(*schema.names).checkpoint()
     replace_partitions(out, table_path, ["year"])
     return out
 
+
+def latest_financial_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records in the shape ``merge_latest`` takes (``latest_financials`` plus
+    the archive's ``modification_time``)."""
+    return all_records(spark, root).select("ticker", "year", "period_code", "path", "modification_time",
+                                           *metric_values())
