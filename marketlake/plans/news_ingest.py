@@ -21,7 +21,8 @@ from marketlake.functions.dates import UNKNOWN_DATE
 from marketlake.functions.text import summary_max_len, summary_min_len, word_count
 from marketlake.operators.html import absolute_url, body_text, listing_parts
 from marketlake.operators.summarize import default_model, summarize
-from marketlake.sources.sinks import append_new_rows, write_quarantine
+from marketlake import schemas
+from marketlake.sources.sinks import append_new_rows, stored_or_empty, write_quarantine
 from marketlake.sources.tables import read_table
 
 SITE_BASE = "http://www.newsdesk.example"
@@ -246,8 +247,6 @@ def run_news_job(spark: SparkSession, root: str, articles_path: str, rejects_pat
     """Daily news job: append new articles to the articles table at
     ``articles_path`` (a rerun appends nothing) and quarantine listing pages
     that yield no items."""
-    from marketlake import schemas
-    from marketlake.sources.sinks import stored_or_empty
     stored = stored_or_empty(spark, articles_path, schemas.ARTICLES)
     fresh = new_articles(read_table(spark, root, "listing_pages"),
                          read_table(spark, root, "article_pages"), stored, model_factory)

@@ -9,8 +9,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -81,7 +79,3 @@ def append_new_rows(
 def write_quarantine(rejects: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the quarantine table with the current rejects."""
     rejects.write.format(fmt).mode("overwrite").save(path)
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
