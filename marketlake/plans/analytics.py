@@ -6,6 +6,8 @@
 * ``news_price_reaction`` - for each dated article mentioning a ticker, the
   ticker's close on the article's date (or the next trading date after it)
   and on the following trading date.
+* ``sector_monthly_volume`` - traded volume, active tickers and bars per
+  sector and month.
 
 Windows here run over daily bars, one row per ticker and date, so a window
 partition holds at most one row per trading date however many quotes a
@@ -18,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from marketlake.functions.dates import article_date
+from marketlake.functions.dates import article_date, local_date
+from marketlake.operators.dimensions import sized_broadcast
 from marketlake.operators.mentions import mentions
-from marketlake.operators.quotes import bare_ticker
+from marketlake.operators.quotes import bare_ticker, universe_rows
 from marketlake.plans import filings, prices
 from marketlake.sources.tables import read_table
 
@@ -84,3 +87,24 @@ def news_price_reaction(spark: SparkSession, root: str) -> DataFrame:
                            F.col("_b.close").alias("close"), F.col("_b.next_date").alias("next_date"),
                            F.col("_b.next_close").alias("next_close"),
                            (_ratio(F.col("_b.next_close"), F.col("_b.close")) - 1).alias("change")))
+
+
+def sector_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Per sector and local month: summed volume, active tickers and bars.
+
+    Monthly per-ticker partials are computed first (one row per ticker and
+    month), then joined to the size-checked universe for the sector, so the
+    join moves partial aggregates rather than quotes.
+    """
+    quotes, tickers = read_table(spark, root, "quotes"), read_table(spark, root, "tickers")
+    d = local_date("ts")
+    per_ticker = (universe_rows(quotes, tickers)
+                  .groupBy(bare_ticker(F.col("ticker")).alias("_code"), "ticker",
+                           F.year(d).cast("int").alias("year"), F.month(d).cast("int").alias("month"))
+                  .agg(F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("bars")))
+    sectors = sized_broadcast(tickers.select(F.col("ticker").alias("_code"), "sector"))
+    return (per_ticker.join(sectors, "_code", "inner")
+                      .groupBy("sector", "year", "month")
+                      .agg(F.sum("volume").alias("volume"),
+                           F.count_distinct("ticker").alias("tickers"),
+                           F.sum("bars").alias("bars")))

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from marketlake.plans import analytics, filings, prices
+import pytest
+
+from conftest import assert_matches_sql
+from marketlake.plans import analytics, analytics_sql, filings, prices
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_sector_volume_matches_reference_sql(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    assert_matches_sql(analytics.sector_monthly_volume(spark, root), root, analytics_sql.SECTOR_MONTHLY_VOLUME_SQL)
 
 
 def test_daily_returns_follow_previous_trading_date(spark, sf001):
