@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task.  A listed-company universe is a
-# few thousand rows; a million short rows is still only tens of MB.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest side broadcast to every task: about 10-20 MB of short keys.  A
+# listed-company universe is a few thousand rows; per-ticker and per-date
+# lookups are bounded by the universe and the calendar.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -2,9 +2,10 @@
 
 "First" is universe order (``priority``).  Two exact strategies:
 
-* a universe of at most ``LITERAL_MAX_CODES`` codes (checked by a count) is
-  inlined as an ordered literal array, and the match is the projection
-  ``get(filter(codes, c -> contains(text, c)), 0)`` - no join, no shuffle;
+* a universe of at most ``LITERAL_MAX_CODES`` codes (checked by a bounded
+  read) is inlined as an ordered literal array, and the match is the
+  projection ``get(filter(codes, c -> contains(text, c)), 0)`` - no join, no
+  shuffle, at most that many substring tests per document;
 * a larger universe is matched by an equi join: every substring of the text
   whose length is one of the universe's code lengths is exploded and joined
   to the codes, then the smallest priority wins per row.
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LITERAL_MAX_CODES = 10_000
+LITERAL_MAX_CODES = 2_000
 
 
 def with_first_code(df: DataFrame, text: Column, out: str, tickers: DataFrame,
@@ -34,13 +35,18 @@ def with_first_code(df: DataFrame, text: Column, out: str, tickers: DataFrame,
     return _join_first_code(df, text, out, codes, key)
 
 
+def _substrings_of_length(n: int) -> Column:
+    """All substrings of ``_text`` with ``n`` characters (shorter texts give
+    themselves, which can never equal an ``n``-character code)."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length("_text") - F.lit(n - 1), F.lit(1)))
+    return F.transform(starts, lambda i: F.substring(F.col("_text"), i, n))
+
+
 def _join_first_code(df: DataFrame, text: Column, out: str, codes: DataFrame, key: list[str]) -> DataFrame:
+    # The distinct code lengths: a handful of values, however large the universe.
     lengths = [r[0] for r in codes.select(F.length("ticker")).distinct().collect() if r[0]]
     t = df.select(*key, text.alias("_text"))
-    subs = F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length("_text") - F.lit(n - 1), F.lit(1))),
-                    lambda i, n=n: F.substring(F.col("_text"), i, n))
-        for n in lengths]))
+    subs = F.flatten(F.array(*[_substrings_of_length(n) for n in lengths]))
     cands = t.select(*key, F.explode(F.array_distinct(subs)).alias("_cand"))
     matched = (cands.join(codes, cands["_cand"] == codes["ticker"], "inner")
                     .groupBy(*key).agg(F.min_by("ticker", "priority").alias(out)))
