@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -25,10 +26,11 @@ def clustered_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
 
     Each task then holds a contiguous run of partition values, so the write
     produces about one file per task plus one per partition value, instead of
-    one file per (task, value) pair; range bounds are sampled, so a large
-    partition value is still spread over several tasks.
+    one file per (task, value) pair.  A deterministic hash of the row breaks
+    ties, so the sampled range bounds can split one large partition value
+    (a busy month) over several tasks, and a retried task gets the same rows.
     """
-    return df.repartitionByRange(*partition_by)
+    return df.repartitionByRange(*partition_by, F.xxhash64(*df.columns))
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
