@@ -1,6 +1,6 @@
 """News ingest: saved listing and article pages to stored articles.
 
-Pipeline (each step a Spark operator):
+Steps (each a Spark operator):
 
 1. ``listing_items`` - parse listing pages, pair the i-th link with the i-th
    date across the page (``posexplode`` + ``get``), make URLs absolute;

@@ -146,12 +146,13 @@ def bars_by_year(rows: DataFrame) -> DataFrame:
 def latest_day_filter(rows: DataFrame) -> Column:
     """Filter keeping the rows of ``rows``' latest local date.
 
-    The latest instant is read first (one aggregate over ``ts``, exact as
+    The latest instant is read first (a plain ``max(ts)``, which Parquet can
+    answer from file footers when aggregate pushdown is on, returned as exact
     microseconds); the day then becomes a literal UTC range on ``ts`` that
     reaches the Parquet scan, so only row groups of that day are decoded.
     Empty input keeps nothing.
     """
-    latest = rows.agg(F.max(F.unix_micros("ts"))).first()[0]
+    latest = rows.agg(F.unix_micros(F.max("ts"))).first()[0]
     if latest is None:
         return F.lit(False)
     _, start, end = local_day_of(latest)
