@@ -243,13 +243,19 @@ def news_crawl_replay(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def run_news_job(spark: SparkSession, root: str, articles_path: str, rejects_path: str | None = None,
-                 model_factory=default_model) -> DataFrame:
+                 failures_path: str | None = None, model_factory=default_model) -> DataFrame:
     """Daily news job: append new articles to the articles table at
-    ``articles_path`` (a rerun appends nothing) and quarantine listing pages
-    that yield no items."""
+    ``articles_path`` (a rerun appends nothing).
+
+    Listing pages that yield no items go to ``rejects_path`` and new listed
+    articles that cannot be stored (no page, error status, no body) to
+    ``failures_path``; the job goes on without them.
+    """
     stored = stored_or_empty(spark, articles_path, schemas.ARTICLES)
     fresh = new_articles(read_table(spark, root, "listing_pages"),
                          read_table(spark, root, "article_pages"), stored, model_factory)
     if rejects_path:
         write_quarantine(listing_rejects(spark, root), rejects_path)
+    if failures_path:
+        write_quarantine(article_fetch_failures(spark, root), failures_path)
     return append_new_rows(fresh, articles_path, keys=["url"])

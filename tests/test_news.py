@@ -143,7 +143,9 @@ def test_news_job_rerun_appends_nothing(spark, sf0001, tmp_dir):
     articles_path = f"{tmp_dir}/articles"
     first = news_ingest.run_news_job(spark, sf0001, articles_path).count()
     assert first > 0
-    news_ingest.run_news_job(spark, sf0001, articles_path)
+    news_ingest.run_news_job(spark, sf0001, articles_path, rejects_path=f"{tmp_dir}/rejects",
+                             failures_path=f"{tmp_dir}/failures")
+    assert spark.read.parquet(f"{tmp_dir}/failures").count() == news_ingest.article_fetch_failures(spark, sf0001).count()
     stored = spark.read.parquet(articles_path)
     assert stored.count() == first == stored.select("url").distinct().count()
 
