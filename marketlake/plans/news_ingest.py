@@ -64,8 +64,12 @@ def page_bodies(article_pages: DataFrame) -> DataFrame:
 
 
 def unseen(items: DataFrame, stored: DataFrame) -> DataFrame:
-    """Items whose URL equals no stored URL (exact comparison)."""
-    return items.join(stored.select("url"), "url", "left_anti")
+    """Items whose URL equals no stored URL (exact comparison).
+
+    Stored URLs are made distinct first (copies collapse map-side), so a URL
+    stored many times is no hot key in the anti join.
+    """
+    return items.join(stored.select("url").distinct(), "url", "left_anti")
 
 
 def first_sighting(items: DataFrame) -> DataFrame:

@@ -101,16 +101,21 @@ def quarantine_quotes(quotes: DataFrame, tickers: DataFrame, quarantine_path: st
 def deduplicated_quotes(spark: SparkSession, root: str) -> DataFrame:
     """One row per (ticker, ts): the latest fetch, with the number of fetches.
 
-    Repartitioning by ``(ticker, ts)`` once lets both the per-seq dedup and
-    the per-bar pick run without a second shuffle.
+    Both steps are aggregations with map-side partial merging, so even a
+    batch landed very many times (one seq holding a large share of the rows)
+    collapses before it is shuffled.
     """
     quotes, tickers = _inputs(spark, root)
-    rows = nan_to_null(in_universe(quotes, tickers)).repartition("ticker", "ts")
-    return latest_fetch_per_bar(once_per_seq(rows))
+    return latest_fetch_per_bar(universe_rows(quotes, tickers))
 
 
 def repeated_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Bars fetched more than once (distinct seqs) for one ticker and timestamp."""
+    """Bars fetched more than once (distinct seqs) for one ticker and timestamp.
+
+    Distinct counts are planned as partial aggregations keyed by the counted
+    value, so copies of one seq collapse map-side however many times a batch
+    landed.
+    """
     quotes = read_table(spark, root, "quotes")
     return (quotes.groupBy("ticker", "ts")
                   .agg(F.count_distinct("seq").alias("fetches"),
