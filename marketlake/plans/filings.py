@@ -244,9 +244,14 @@ def archive_members(spark: SparkSession, root: str) -> DataFrame:
     return members.unionByName(rejects)
 
 
-def corrupt_archives(spark: SparkSession, root: str) -> DataFrame:
+def corrupt_archives(spark: SparkSession, root: str, archives: DataFrame | None = None) -> DataFrame:
     """Archives that do not open as ZIP files or whose members cannot all be read."""
-    ex = expanded_archives(read_table(spark, root, "filing_archives"))
+    archives = archives if archives is not None else read_table(spark, root, "filing_archives")
+    return corrupt_of(archives)
+
+
+def corrupt_of(archives: DataFrame) -> DataFrame:
+    ex = expanded_archives(archives)
     return (ex.filter(F.col("open_error").isNotNull() | F.col("read_error").isNotNull())
               .select("path", "length", "modification_time"))
 
@@ -268,8 +273,9 @@ def ticker_match(spark: SparkSession, root: str) -> DataFrame:
     return docs.filter(F.col("identifier").isNotNull()).select("path", "member", "identifier", "ticker")
 
 
-def unmatched_filings(spark: SparkSession, root: str) -> DataFrame:
-    members = instance_members(read_table(spark, root, "filing_archives"))
+def unmatched_filings(spark: SparkSession, root: str, archives: DataFrame | None = None) -> DataFrame:
+    archives = archives if archives is not None else read_table(spark, root, "filing_archives")
+    members = instance_members(archives)
     docs = accepted_documents(members, read_table(spark, root, "tickers"))
     reason = F.when(F.col("identifier").isNull(), F.lit("no_identifier")).otherwise(F.lit("no_ticker"))
     return (docs.filter(F.col("ticker").isNull())
@@ -345,10 +351,17 @@ def metric_coverage(spark: SparkSession, root: str) -> DataFrame:
 # Queries: records
 # --------------------------------------------------------------------------
 
-def filing_ingest(spark: SparkSession, root: str, year: int = 2024, period: str = "annual") -> DataFrame:
-    """Records for one report year and period, ticker matched from the document."""
+def filing_ingest(spark: SparkSession, root: str, year: int = 2024, period: str = "annual",
+                  archives: DataFrame | None = None) -> DataFrame:
+    """Records for one report year and period, ticker matched from the document.
+
+    ``archives`` defaults to the landed archive table; pass
+    ``sources.tables.read_archive_files(spark, folder)`` to read the ZIP
+    files themselves.
+    """
     links = select_links(read_table(spark, root, "filing_links"), year, period).select("url")
-    recs = filing_records(links, read_table(spark, root, "filing_archives"), read_table(spark, root, "tickers"))
+    archives = archives if archives is not None else read_table(spark, root, "filing_archives")
+    recs = filing_records(links, archives, read_table(spark, root, "tickers"))
     return recs.select("path", "ticker", F.lit(year).cast("int").alias("year"),
                        F.lit(period).alias("period"), *metric_values())
 
@@ -396,10 +409,11 @@ def duplicate_filings(spark: SparkSession, root: str) -> DataFrame:
 # Jobs with sinks
 # --------------------------------------------------------------------------
 
-def member_rejects(spark: SparkSession, root: str) -> DataFrame:
+def member_rejects(spark: SparkSession, root: str, archives: DataFrame | None = None) -> DataFrame:
     """Instance members that cannot be used: unreadable, not UTF-8, not
     well-formed, or with another root element - with the reason."""
-    members = instance_members(read_table(spark, root, "filing_archives"))
+    archives = archives if archives is not None else read_table(spark, root, "filing_archives")
+    members = instance_members(archives)
     parsed = parsed_members(members).filter(~F.col("accepted"))
     reason = (F.when(F.col("error").isNotNull(), F.col("error"))
                .when(~F.col("well_formed"), F.concat(F.lit("not well-formed: "), F.coalesce(F.col("doc.parse_error"), F.lit(""))))
@@ -409,18 +423,23 @@ def member_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def run_filing_job(spark: SparkSession, root: str, out_path: str, year: int = 2024,
                    period: str = "annual", rejects_path: str | None = None,
-                   member_rejects_path: str | None = None) -> DataFrame:
+                   member_rejects_path: str | None = None, review_path: str | None = None,
+                   archives: DataFrame | None = None) -> DataFrame:
     """Write one year and period's records partitioned by year and period.
 
     Dynamic partition overwrite replaces that period on a rerun; an empty
-    result writes nothing.  Corrupt archives go to ``rejects_path`` and
-    unusable instance members to ``member_rejects_path``; the job goes on.
+    result writes nothing.  Corrupt archives go to ``rejects_path``, unusable
+    instance members to ``member_rejects_path`` and accepted documents that
+    name no listed ticker to ``review_path``; the job goes on without them.
+    ``archives`` defaults to the landed archive table.
     """
-    recs = filing_ingest(spark, root, year, period)
+    recs = filing_ingest(spark, root, year, period, archives)
     if rejects_path:
-        write_quarantine(corrupt_archives(spark, root), rejects_path)
+        write_quarantine(corrupt_archives(spark, root, archives), rejects_path)
     if member_rejects_path:
-        write_quarantine(member_rejects(spark, root), member_rejects_path)
+        write_quarantine(member_rejects(spark, root, archives), member_rejects_path)
+    if review_path:
+        write_quarantine(unmatched_filings(spark, root, archives), review_path)
     if recs.isEmpty():
         return recs
     replace_partitions(recs, out_path, ["year", "period"])

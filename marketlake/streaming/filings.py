@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.operators.facts import METRICS
-from marketlake.plans.filings import all_share_links, filing_records
+from marketlake.plans.filings import all_share_links, corrupt_of, filing_records
 from marketlake.session import ensure_checkpoint_dir, scratch_path
-from marketlake.sources.sinks import replace_partitions, stored_or_empty
+from marketlake.sources.sinks import append_new_rows, replace_partitions, stored_or_empty
 from marketlake.sources.tables import read_table
 from marketlake.streaming.runner import persisted, run_available
 
@@ -27,12 +27,20 @@ RECORD_COLUMNS = ["path", "ticker", "year", "period_code", *METRICS]
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def archive_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Downloaded archives as a ``binaryFile`` stream in the archive schema."""
+def archive_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                        max_file_age: str = "3650d") -> DataFrame:
+    """Downloaded archives as a ``binaryFile`` stream in the archive schema.
+
+    Archives keep the modification time of their download, which can be far
+    older than the newest file already seen; the file source skips files
+    older than ``maxFileAge`` relative to that newest file, so the age limit
+    is set well beyond the filing history.
+    """
     reader = (spark.readStream.format("binaryFile")
               .schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", "*.zip")
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true")
+              .option("maxFileAge", max_file_age))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(folder)
@@ -65,12 +73,16 @@ def merge_state(spark: SparkSession, batch_state: DataFrame, state_path: str) ->
 
 
 def run_filing_ingest(spark: SparkSession, stream: DataFrame, links: DataFrame, tickers: DataFrame,
-                      state_path: str, checkpoint: str) -> None:
+                      state_path: str, checkpoint: str, rejects_path: str | None = None) -> None:
+    """Run the filing stream; corrupt archives of each batch are appended to
+    ``rejects_path`` once per path (a replayed batch adds nothing)."""
     share_links = all_share_links(links)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         records = filing_records(share_links, batch, tickers, keep_empty=True)
         merge_state(spark, _state_rows(records), state_path)
+        if rejects_path:
+            append_new_rows(corrupt_of(batch), rejects_path, keys=["path"])
     run_available(stream, persisted(process), checkpoint)
 
 

@@ -99,12 +99,18 @@ def test_filing_stream_from_files(spark, data_root, tmp_dir):
 
     def run():
         stream = filing_streams.archive_file_stream(spark, landing, max_files_per_trigger=5)
-        filing_streams.run_filing_ingest(spark, stream, links, tickers, state, ckpt)
+        filing_streams.run_filing_ingest(spark, stream, links, tickers, state, ckpt,
+                                         rejects_path=f"{tmp_dir}/corrupt")
 
     land(archives[:half])
+    # Made-up broken download: not a ZIP file.
+    with open(os.path.join(landing, "broken_instance.zip"), "wb") as f:
+        f.write(b"truncated download")
     run()
     land(archives[half:])
     run()
     got = filing_streams.stored_records(spark, state).withColumn("path", F.regexp_extract("path", "[^/]*$", 0))
     want = filings.financials_all_periods(spark, root).withColumn("path", F.regexp_extract("path", "[^/]*$", 0))
     assert _rows(got.select(*sorted(got.columns))) == _rows(want.select(*sorted(want.columns)))
+    corrupt = [r.path for r in spark.read.parquet(f"{tmp_dir}/corrupt").collect()]
+    assert len(corrupt) == 1 and corrupt[0].endswith("broken_instance.zip")
