@@ -29,6 +29,10 @@ from marketlake.streaming.runner import persisted, run_available
 
 def quote_stream(spark: SparkSession, folder: str, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed quote files as a stream with the declared schema.
+
+    Files are taken in modification-time order, which is landing order.
+    """
     reader = spark.readStream.schema(schemas.QUOTES)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
