@@ -17,6 +17,7 @@ def _tickers(spark, codes):
 
 
 def test_literal_and_join_strategies_agree(spark):
+    # Made-up codes and identifiers for the test.
     codes = ["AALI", "ABBA", "AB", "XYZW", "ABBAX"]
     texts = ["ABBA_AALI", "XABBAX", "ZZZ", "", None, "AB", "ABBAXYZW", "aali"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "k int, t string")
@@ -30,6 +31,7 @@ def test_literal_and_join_strategies_agree(spark):
 
 
 def test_mentions_with_boundaries_and_odd_codes(spark):
+    # Made-up news titles and codes for the test.
     t = _tickers(spark, ["AALI", "ABBA", "AB-C"])
     titles = [("u1", "AALI: laba naik"), ("u2", "PT X Tbk (ABBA) dan AALI"), ("u3", "XAALI tidak"),
               ("u4", "AALI2 bukan"), ("u5", "saham AB-C naik"), ("u6", "XAB-C bukan"), ("u7", None), ("u8", "")]

@@ -119,6 +119,7 @@ def _failing_model():
 
 
 def test_ingest_rules(spark, tmp_dir):
+    # Made-up article pages and stored articles for the test.
     base = "http://www.newsdesk.example"
     pages = [(f"{base}/a", T0, 200, '<div id="zoomthis">stored already</div>'),
              (f"{base}/b", T0, 200, '<div id="zoomthis"> B &amp; body </div>'),
