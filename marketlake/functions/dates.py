@@ -107,6 +107,14 @@ def local_day_of(micros: int, tz: str = EXCHANGE_TZ) -> tuple[dt.date, int, int]
     return day, _to_utc_micros(start), _to_utc_micros(end)
 
 
+def local_day_bounds(day: dt.date, tz: str = EXCHANGE_TZ) -> tuple[int, int]:
+    """UTC microsecond bounds ``[start, end)`` of local calendar day ``day``."""
+    zone = ZoneInfo(tz)
+    nxt = day + dt.timedelta(days=1)
+    return (_to_utc_micros(dt.datetime(day.year, day.month, day.day, tzinfo=zone)),
+            _to_utc_micros(dt.datetime(nxt.year, nxt.month, nxt.day, tzinfo=zone)))
+
+
 def day_start_utc(ts: Column | str, tz: str = EXCHANGE_TZ) -> Column:
     """UTC instant of local midnight starting the local day of ``ts``."""
     midnight_local = F.floor(local_micros(ts, tz) / F.lit(MICROS_PER_DAY)) * F.lit(MICROS_PER_DAY)

@@ -72,9 +72,14 @@ def ingest_quotes(quotes: DataFrame, tickers: DataFrame, prices_path: str) -> Da
     rerun on the same input appends nothing.  Returns the appended rows.
     """
     rows = with_storage_keys(universe_rows(quotes, tickers))
-    return append_new_rows(rows, prices_path, keys=["month", "seq"], partition_by=["month"])
+    return append_new_rows(rows, prices_path, keys=["month", "seq"], partition_by=["month"],
+                           cluster_by=PRICES_CLUSTER)
 
 
+# Order of rows inside each month's files: day ranges and single tickers then
+# read few row groups.
+PRICES_CLUSTER = ["date", "ticker", "ts"]
+
 PRICES_SCHEMA = T.StructType(schemas.QUOTES.fields + [T.StructField("date", T.DateType()),
                                                       T.StructField("month", T.DateType())])
 

@@ -20,7 +20,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def clustered_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+def clustered_for_write(df: DataFrame, partition_by: list[str], cluster_by: list[str] | None = None) -> DataFrame:
     """Range-partition rows by the output partition columns before a
     partitioned write.
 
@@ -29,8 +29,13 @@ def clustered_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
     one file per (task, value) pair.  A deterministic hash of the row breaks
     ties, so the sampled range bounds can split one large partition value
     (a busy month) over several tasks, and a retried task gets the same rows.
+    With ``cluster_by`` the rows are also ordered by those columns inside
+    each file, so Parquet row-group statistics on them are tight and range
+    filters skip most row groups.
     """
-    return df.repartitionByRange(*partition_by, F.xxhash64(*df.columns))
+    cluster_by = list(cluster_by or [])
+    ranged = df.repartitionByRange(*partition_by, *cluster_by, F.xxhash64(*df.columns))
+    return ranged.sortWithinPartitions(*partition_by, *cluster_by) if cluster_by else ranged
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
@@ -56,6 +61,7 @@ def append_new_rows(
     keys: list[str],
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
+    cluster_by: list[str] | None = None,
 ) -> DataFrame:
     """Append the rows of ``df`` whose ``keys`` are not yet stored at ``path``.
 
@@ -71,7 +77,8 @@ def append_new_rows(
         stored = stored.join(df.select(*parts).distinct(), parts, "left_semi")
     new = df.join(stored, keys, "left_anti")
     if partition_by:
-        writer = clustered_for_write(new, partition_by).write.format(fmt).mode("append").partitionBy(*partition_by)
+        writer = (clustered_for_write(new, partition_by, cluster_by)
+                  .write.format(fmt).mode("append").partitionBy(*partition_by))
     else:
         writer = new.write.format(fmt).mode("append")
     writer.save(path)

@@ -16,11 +16,13 @@ equals the batch backfill over the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake import schemas
+from marketlake.functions.dates import local_day_bounds, utc_instant
 from marketlake.operators.dimensions import sized_broadcast
 from marketlake.operators.quotes import universe_rows
-from marketlake.plans.prices import QUOTE_COLUMNS, bars_by_date, read_prices, with_storage_keys
+from marketlake.plans.prices import PRICES_CLUSTER, QUOTE_COLUMNS, bars_by_date, read_prices, with_storage_keys
 from marketlake.session import scratch_path
 from marketlake.sources.sinks import append_new_rows, replace_partitions
 from marketlake.sources.tables import read_table
@@ -44,7 +46,8 @@ def quote_stream(spark: SparkSession, folder: str, glob: str | None = None,
 def ingest_batch(batch: DataFrame, tickers: DataFrame, prices_path: str) -> DataFrame:
     """Append the batch's new cleaned rows; returns the cleaned batch rows."""
     rows = with_storage_keys(universe_rows(batch, tickers))
-    append_new_rows(rows, prices_path, keys=["month", "seq"], partition_by=["month"])
+    append_new_rows(rows, prices_path, keys=["month", "seq"], partition_by=["month"],
+                    cluster_by=PRICES_CLUSTER)
     return rows
 
 
@@ -52,7 +55,16 @@ def refresh_daily_bars(spark: SparkSession, days: DataFrame, prices_path: str, b
     """Recompute and replace the daily bars of the ``(month, date)`` pairs in
     ``days`` from the prices table."""
     touched = sized_broadcast(days.distinct())
+    first, last = days.agg(F.min("date"), F.max("date")).first()
+    if first is None:
+        return
+    # A literal UTC range over the touched days lets Parquet skip row groups
+    # outside it (the files are ordered by date); the semi join then keeps the
+    # touched days exactly, and month partitions are pruned.
+    window = (F.col("ts") >= utc_instant(local_day_bounds(first)[0])) & (F.col("ts") < utc_instant(local_day_bounds(last)[1]))
+    months = F.col("month").between(F.lit(first.replace(day=1)), F.lit(last.replace(day=1)))
     prices = (read_prices(spark, prices_path)
+              .filter(months & window)
               .join(touched, ["month", "date"], "left_semi")
               .drop("date", "month"))
     replace_partitions(bars_by_date(prices), bars_path, ["date"])
