@@ -17,11 +17,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a local one only when unset."""
+    """The session's checkpoint folder, creating a local one only when unset.
+
+    ``spark.checkpoint.dir`` cannot be changed on a running session, so an
+    unset folder is supplied through ``SparkContext.setCheckpointDir``.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="marketlake-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketlake-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 
