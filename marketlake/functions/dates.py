@@ -43,7 +43,12 @@ def utc_instant(micros: int) -> Column:
     return F.timestamp_micros(F.lit(int(micros)))
 
 
-def _to_utc_micros(t: dt.datetime) -> int:
+def to_utc_micros(t: dt.datetime | str) -> int:
+    """UTC microseconds of an instant; naive datetimes and ISO strings are read as UTC."""
+    if isinstance(t, str):
+        t = dt.datetime.fromisoformat(t)
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=dt.timezone.utc)
     delta = t.astimezone(dt.timezone.utc) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
@@ -82,7 +87,7 @@ def previous_month(as_of, tz: str = EXCHANGE_TZ) -> Period:
     year, month = (local.year, local.month - 1) if local.month > 1 else (local.year - 1, 12)
     start = dt.datetime(year, month, 1, tzinfo=zone)
     end = dt.datetime(local.year, local.month, 1, tzinfo=zone)
-    return Period(year, month, _to_utc_micros(start), _to_utc_micros(end))
+    return Period(year, month, to_utc_micros(start), to_utc_micros(end))
 
 
 def previous_year(as_of, tz: str = EXCHANGE_TZ) -> Period:
@@ -92,7 +97,7 @@ def previous_year(as_of, tz: str = EXCHANGE_TZ) -> Period:
     year = local.year - 1
     start = dt.datetime(year, 1, 1, tzinfo=zone)
     end = dt.datetime(local.year, 1, 1, tzinfo=zone)
-    return Period(year, None, _to_utc_micros(start), _to_utc_micros(end))
+    return Period(year, None, to_utc_micros(start), to_utc_micros(end))
 
 
 def local_day_of(micros: int, tz: str = EXCHANGE_TZ) -> tuple[dt.date, int, int]:
@@ -104,15 +109,15 @@ def local_day_of(micros: int, tz: str = EXCHANGE_TZ) -> tuple[dt.date, int, int]
     start = dt.datetime(day.year, day.month, day.day, tzinfo=zone)
     nxt = day + dt.timedelta(days=1)
     end = dt.datetime(nxt.year, nxt.month, nxt.day, tzinfo=zone)
-    return day, _to_utc_micros(start), _to_utc_micros(end)
+    return day, to_utc_micros(start), to_utc_micros(end)
 
 
 def local_day_bounds(day: dt.date, tz: str = EXCHANGE_TZ) -> tuple[int, int]:
     """UTC microsecond bounds ``[start, end)`` of local calendar day ``day``."""
     zone = ZoneInfo(tz)
     nxt = day + dt.timedelta(days=1)
-    return (_to_utc_micros(dt.datetime(day.year, day.month, day.day, tzinfo=zone)),
-            _to_utc_micros(dt.datetime(nxt.year, nxt.month, nxt.day, tzinfo=zone)))
+    return (to_utc_micros(dt.datetime(day.year, day.month, day.day, tzinfo=zone)),
+            to_utc_micros(dt.datetime(nxt.year, nxt.month, nxt.day, tzinfo=zone)))
 
 
 def day_start_utc(ts: Column | str, tz: str = EXCHANGE_TZ) -> Column:

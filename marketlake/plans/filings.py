@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from marketlake.functions.dates import utc_instant, _to_utc_micros
+from marketlake.functions.dates import to_utc_micros, utc_instant
 from marketlake.functions.text import strip_unicode
 from marketlake.operators.archives import archive_contents
 from marketlake.operators.facts import (
@@ -213,10 +213,10 @@ def pending_downloads(spark: SparkSession, root: str) -> DataFrame:
     return firsts.join(files.distinct(), "_name", "left_anti").drop("_name")
 
 
-def new_archive_files(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+def new_archive_files(spark: SparkSession, root: str, cutoff: dt.datetime | str = DEFAULT_CUTOFF) -> DataFrame:
     """Files present now minus files present at ``cutoff``."""
     files = read_table(spark, root, "filing_archives").select("path", "modification_time", "length")
-    then = files.filter(F.col("modification_time") < utc_instant(_to_utc_micros(cutoff))).select("path")
+    then = files.filter(F.col("modification_time") < utc_instant(to_utc_micros(cutoff))).select("path")
     return files.join(then, "path", "left_anti")
 
 
