@@ -114,3 +114,35 @@ def test_filing_stream_from_files(spark, data_root, tmp_dir):
     assert _rows(got.select(*sorted(got.columns))) == _rows(want.select(*sorted(want.columns)))
     corrupt = [r.path for r in spark.read.parquet(f"{tmp_dir}/corrupt").collect()]
     assert len(corrupt) == 1 and corrupt[0].endswith("broken_instance.zip")
+
+
+def test_newer_unusable_copy_replaces_record(spark, tmp_dir):
+    import datetime as dt
+    import io
+    import zipfile
+
+    def zip_of(body):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as z:
+            z.writestr("instance.xbrl", body)
+        return buf.getvalue()
+
+    # Made-up filing archives and link for the test.
+    good = ('<xbrl xmlns:idx-cor="urn:x"><context id="c"><entity><identifier>AALI</identifier></entity></context>'
+            '<idx-cor:Assets contextRef="CurrentYearInstant">5</idx-cor:Assets></xbrl>')
+    utc = dt.timezone.utc
+    t0 = dt.datetime(2025, 1, 1, tzinfo=utc)
+    links = spark.createDataFrame(
+        [("https://filings.example/static/reports/2024/audit/f1_instance.zip", 2024, "audit", "Saham", 1, 0, t0)],
+        schemas.FILING_LINKS)
+    tickers = spark.createDataFrame([("AALI", 1, "PT A Tbk", "Energi", dt.date(2000, 1, 1), True)], schemas.TICKERS)
+    landing = f"{tmp_dir}/archives"
+    rows = [("/landing/f1_instance.zip", t0, 0, zip_of(good)),
+            ("/landing/f1_instance (1).zip", t0 + dt.timedelta(days=1), 0, zip_of("<xbrl><broken></xbrl>"))]
+    state, ckpt = f"{tmp_dir}/state", f"{tmp_dir}/ckpt"
+    for i, row in enumerate(rows):
+        _land(spark.createDataFrame([row], schemas.FILING_ARCHIVES), landing, f"a{i}")
+        stream = filing_streams.archive_table_stream(spark, landing + "/*")
+        filing_streams.run_filing_ingest(spark, stream, links, tickers, state, ckpt)
+        got = filing_streams.stored_records(spark, state).collect()
+        assert len(got) == (1 - i)
