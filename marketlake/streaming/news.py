@@ -25,8 +25,11 @@ from marketlake.streaming.runner import run_available
 
 
 def table_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, max_file_age: str | None = None) -> DataFrame:
+    """Parquet files landed under ``folder`` as a stream with ``schema``."""
     reader = spark.readStream.schema(schema)
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

@@ -30,12 +30,16 @@ from marketlake.streaming.runner import persisted, run_available
 
 
 def quote_stream(spark: SparkSession, folder: str, glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, max_file_age: str | None = None) -> DataFrame:
     """Landed quote files as a stream with the declared schema.
 
-    Files are taken in modification-time order, which is landing order.
+    Files are taken in modification-time order, which is landing order.  Set
+    ``max_file_age`` when files can land with times older than the file
+    source's default age limit relative to the newest file seen.
     """
     reader = spark.readStream.schema(schemas.QUOTES)
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

@@ -173,8 +173,10 @@ def test_ingest_rerun_adds_nothing_and_jobs_replace(spark, sf0001, tmp_dir):
     assert spark.read.parquet(daily_path).count() == prices.daily_bars(spark, sf0001).count()
 
 
-def test_approximate_reports_within_tolerance(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "sf01", "odd"])
+def test_approximate_reports_within_tolerance(spark, request, folder):
     import duckdb
+    sf001 = request.getfixturevalue(folder)
     got = {r.ticker: r for r in prices.approx_daily_volume_quantiles(spark, sf001).collect()}
     exact = duckdb.sql(f"""
         WITH u AS (SELECT DISTINCT ticker, ts, seq, volume FROM '{sf001}/quotes.parquet'
