@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.documents import text_bytes
+from marketlake.llm.documents import NO_ID
 from marketlake.llm.windows import U64, anchored_runs, blocks, combine, covered, string_names
 
 #: Texts of a batch -> symbols, each text's end among them, and what turns symbols into names.
@@ -146,12 +146,13 @@ def removed(runs: tuple[np.ndarray, np.ndarray], length: int, size: int) -> np.n
 
 
 def with_repeated_windows(docs: DataFrame, split: Splitter, length: int, gram: int, keep_first: bool) -> DataFrame:
-    """Add ``runs``: the windows of each document that repeat, as packed runs (null: none).
+    """``doc_id``, ``text`` and ``runs``: the windows of each document that repeat, as packed runs (null: none).
 
     ``docs`` is what ``documents.keyed`` returns.  With ``keep_first`` a window
     counts as repeated only where an equal one starts earlier (by id, then
     position); without it every occurrence of a repeated window counts.
     """
+    docs = docs.select("id", "tag", "text")  # the same columns for both joins, so the texts are shuffled once
     place = F.struct("id", "tag", "start")
     packed = F.shiftleft(F.col("start"), 31).bitwiseOR(F.col("length"))
 
@@ -159,7 +160,7 @@ def with_repeated_windows(docs: DataFrame, split: Splitter, length: int, gram: i
         first, last = F.min(place).over(w), F.max(place).over(w)
         return F.col("sure") | (place != first if keep_first else first != last)
 
-    runs = docs.select("id", "tag", "text").mapInArrow(_runs(split, length, gram, keep_first), _RUN)
+    runs = docs.mapInArrow(_runs(split, length, gram, keep_first), _RUN)
     bucket = Window.partitionBy("bucket")
     context = Window.partitionBy("bucket", "context")
     judged = (runs.repartition("bucket")
@@ -177,4 +178,6 @@ def with_repeated_windows(docs: DataFrame, split: Splitter, length: int, gram: i
                .mapInArrow(_probes(split, length), _PROBE)
                .withColumn("again", again(Window.partitionBy("bucket", "name")))
                .where("again"))
-    return docs.join(windows.groupBy("id", "tag").agg(F.collect_list(packed).alias("runs")), ["id", "tag"], "left")
+    found = windows.groupBy("id", "tag").agg(F.collect_list(packed).alias("runs"))
+    return docs.join(found, ["id", "tag"], "left").select(
+        F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "text", "runs")
