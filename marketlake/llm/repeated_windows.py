@@ -8,7 +8,8 @@ shuffling one row per position:
 2. runs are put in buckets by their anchor and refined by sorting on the name
    of their whole context: equal contexts repeat window by window;
 3. only where a bucket holds different contexts - at the edges of repeated
-   passages - are windows named one by one and compared.
+   passages - are runs cut into shorter ones with longer anchors, which go
+   through the same steps, until runs are single windows.
 
 A bucket that many documents share does not gather its copies: a task sends one
 run per context and settles its further copies itself.  Names have 64 bits and
@@ -25,13 +26,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.documents import NO_ID
-from marketlake.llm.windows import U64, anchored_runs, blocks, combine, covered, string_names
+from marketlake.llm.windows import U64, Runs, anchored_runs, blocks, combine, covered
 
 #: Texts of a batch -> symbols, each text's end among them, and what turns symbols into names.
 Splitter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], np.ndarray]]]
 
 _RUN = "bucket long, context long, id long, tag long, start long, length long, sure boolean"
-_PROBE = "bucket long, name long, id long, tag long, start long, length long, sure boolean"
 
 
 def _runs(split: Splitter, length: int, gram: int, keep_first: bool):
@@ -43,21 +43,37 @@ def _runs(split: Splitter, length: int, gram: int, keep_first: bool):
             found = [(begin, runs) for begin, runs in found if len(runs.start)]
             if not found:
                 continue
-            bucket, context, count = (np.concatenate([getattr(runs, x) for _, runs in found])
-                                      for x in ("bucket", "context", "length"))
             start = np.concatenate([runs.start + begin for begin, runs in found])
             doc = np.searchsorted(ends, start, side="right")
-            start -= np.concatenate([[0], ends])[doc]
-            ids, tags = (batch.column(x).to_numpy()[doc] for x in ("id", "tag"))
-            sure = _settle(bucket, context, ids, tags, start, keep_first)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (bucket.view(np.int64), context.view(np.int64), ids, tags, start, count, sure)],
-                names=["bucket", "context", "id", "tag", "start", "length", "sure"])
+            yield _sent(batch, [runs for _, runs in found], doc, start - np.concatenate([[0], ends])[doc], keep_first)
     return describe
 
 
+def _sent(batch, found: list[Runs], doc: np.ndarray, start: np.ndarray, keep_first: bool, settled=()) -> pa.RecordBatch:
+    """Rows for runs of the batch's documents; ``settled`` are further runs known to repeat: doc, start, length."""
+    bucket, context, length = (np.concatenate([getattr(runs, x) for runs in found]) if found else np.empty(0, kind)
+                               for x, kind in (("bucket", U64), ("context", U64), ("length", np.int64)))
+    ids, tags = (batch.column(x).to_numpy() for x in ("id", "tag"))
+    sure = _settle(bucket, context, ids[doc], tags[doc], start, keep_first)
+    if settled:
+        more, begin, count = settled
+        own = _own_bucket(ids[more], tags[more], begin)
+        bucket, context = np.append(bucket, own), np.append(context, own)
+        doc, start, length = np.append(doc, more), np.append(start, begin), np.append(length, count)
+        sure = np.append(sure, np.ones(len(more), dtype=bool))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x) for x in (bucket.view(np.int64), context.view(np.int64), ids[doc], tags[doc], start, length, sure)],
+        names=["bucket", "context", "id", "tag", "start", "length", "sure"])
+
+
+def _own_bucket(ids: np.ndarray, tags: np.ndarray, start: np.ndarray) -> np.ndarray:
+    return combine(combine(ids.view(U64), tags.view(U64), 59), start.view(U64), 60)
+
+
 def _settle(bucket, context, ids, tags, start, keep_first: bool) -> np.ndarray:
     """Decide copies inside one batch: all but the first of a context leave their bucket (in place)."""
+    if not len(bucket):
+        return np.empty(0, dtype=bool)
     both = combine(bucket, context, 61)
     order = np.argsort(both, kind="stable")
     same = both[order[1:]] == both[order[:-1]]
@@ -72,57 +88,45 @@ def _settle(bucket, context, ids, tags, start, keep_first: bool) -> np.ndarray:
     if not keep_first:
         sure[lead[~twin]] = True
     away = rows[~twin]
-    bucket[away] = combine(combine(ids[away].view(U64), tags[away].view(U64), 59), start[away].view(U64), 60)
+    bucket[away] = _own_bucket(ids[away], tags[away], start[away])
     return sure
 
 
-def _probes(split: Splitter, length: int):
-    """For each document: its settled runs merged, and a name for every window still open."""
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _refined(split: Splitter, length: int, gram: int, keep_first: bool):
+    """Cut each document's open runs by longer anchors, and pass on its settled ones merged."""
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch.column("full").is_valid())
             if not len(batch):
                 continue
             symbols, ends, name = split(batch.column("text"))
             begins = np.concatenate([[0], ends[:-1]])
-            out = [[] for _ in range(6)]
-
-            def add(bucket, names, doc, start, count, out=out):
-                for column, values in zip(out, (bucket, names, doc, start, count, np.full(len(doc), bucket is None))):
-                    column.append(values)
-
-            full = unpack(batch.column("full"))
-            for i, (begin, end) in enumerate(zip(begins.tolist(), ends.tolist())):
-                if len(full[i][0]):
-                    starts, counts = merged(*full[i])
-                    add(None, None, np.full(len(starts), i), starts, counts)
+            full = [merged(*runs) for runs in unpack(batch.column("full"))]
+            settled = (np.repeat(np.arange(len(full)), [len(x[0]) for x in full]), *map(np.concatenate, zip(*full)))
             opened = unpack(batch.column("open"))
-            keys = batch.column("bucket").flatten().to_numpy()
             doc = np.repeat(np.arange(len(opened)), [len(x[0]) for x in opened])
-            start, count = (np.concatenate([x[k] for x in opened]) if opened else np.empty(0, np.int64) for k in (0, 1))
+            start, count = map(np.concatenate, zip(*opened))
+            found, docs, starts = [], [doc[:0]], [start[:0]]
             for a in range(0, len(doc), 512):
-                d, s, n = doc[a:a + 512], start[a:a + 512], count[a:a + 512]
-                sizes = n + length - 1
+                d, s, sizes = doc[a:a + 512], start[a:a + 512], count[a:a + 512] + length - 1
                 stops = np.cumsum(sizes)
-                at = np.arange(stops[-1]) + np.repeat(begins[d] + s - (stops - sizes), sizes)
-                names, _ = string_names(name(symbols[at]), length)
-                row = np.repeat(np.arange(len(d)), n)
-                shift = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-                add(keys[a:a + 512][row], names[(stops - sizes)[row] + shift].view(np.int64), d[row], s[row] + shift,
-                    np.ones(len(row), dtype=np.int64))
-            if not out[2]:
-                continue
-            doc, start, count, sure = (np.concatenate(x) for x in out[2:])
-            ids, tags = (batch.column(x).to_numpy()[doc] for x in ("id", "tag"))
-            own = combine(combine(ids.view(U64), tags.view(U64), 59), start.view(U64), 60).view(np.int64)
-            columns, at = [own.copy(), own.copy()], 0
-            for bucket, names, rows in zip(out[0], out[1], out[2]):
-                if bucket is not None:
-                    columns[0][at:at + len(rows)], columns[1][at:at + len(rows)] = bucket, names
-                at += len(rows)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*columns, ids, tags, start, count, sure)],
-                                             names=["bucket", "name", "id", "tag", "start", "length", "sure"])
-    return probe
+                moved = begins[d] + s - (stops - sizes)  # from places in the cut-out pieces to the batch
+                runs = anchored_runs(name(symbols[np.arange(stops[-1]) + np.repeat(moved, sizes)]), stops, length, gram)
+                piece = np.searchsorted(stops, runs.start, side="right")
+                found.append(runs)
+                docs.append(d[piece])
+                starts.append(runs.start + moved[piece] - begins[d[piece]])
+            yield _sent(batch, found, np.concatenate(docs), np.concatenate(starts), keep_first, settled)
+    return refine
+
+
+def anchor_lengths(length: int, gram: int) -> list[int]:
+    """Anchors for each refinement: the room they leave in a window shrinks until there is none."""
+    room, lengths = length - gram, [gram]
+    while room:
+        room = room * 2 // 5 if room > 12 else 0
+        lengths.append(length - room)
+    return lengths
 
 
 def unpack(runs: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -134,6 +138,8 @@ def unpack(runs: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
 
 def merged(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The same windows as fewest runs."""
+    if not len(starts):
+        return starts, counts
     order = np.argsort(starts, kind="stable")
     starts, reach = starts[order], np.maximum.accumulate((starts + counts)[order])
     first = np.flatnonzero(np.concatenate([[True], starts[1:] > reach[:-1]]))
@@ -156,28 +162,21 @@ def with_repeated_windows(docs: DataFrame, split: Splitter, length: int, gram: i
     place = F.struct("id", "tag", "start")
     packed = F.shiftleft(F.col("start"), 31).bitwiseOR(F.col("length"))
 
-    def again(w):
-        first, last = F.min(place).over(w), F.max(place).over(w)
-        return F.col("sure") | (place != first if keep_first else first != last)
-
-    runs = docs.mapInArrow(_runs(split, length, gram, keep_first), _RUN)
-    bucket = Window.partitionBy("bucket")
-    context = Window.partitionBy("bucket", "context")
-    judged = (runs.repartition("bucket")
-              .withColumn("full", again(context))
-              .withColumn("leads", place == F.min(place).over(context))
-              .withColumn("mixed", F.min("context").over(bucket) != F.max("context").over(bucket))
-              .where(F.col("full") | (F.col("leads") & F.col("mixed"))))
-    opened = F.col("leads") & F.col("mixed")
-    by_doc = judged.groupBy("id", "tag").agg(
-        F.collect_list(F.when(F.col("full"), packed)).alias("full"),
-        F.collect_list(F.when(opened, F.struct(packed.alias("run"), "bucket"))).alias("open"))
-    by_doc = by_doc.select("id", "tag", "full", F.col("open.run").alias("open"), F.col("open.bucket").alias("bucket"))
-    windows = (docs.join(by_doc, ["id", "tag"], "left")
-               .select("id", "tag", "text", "full", "open", "bucket")
-               .mapInArrow(_probes(split, length), _PROBE)
-               .withColumn("again", again(Window.partitionBy("bucket", "name")))
-               .where("again"))
-    found = windows.groupBy("id", "tag").agg(F.collect_list(packed).alias("runs"))
+    bucket, context = Window.partitionBy("bucket"), Window.partitionBy("bucket", "context")
+    first, last = F.min(place).over(context), F.max(place).over(context)
+    first_gram, *longer = anchor_lengths(length, gram)
+    runs = docs.mapInArrow(_runs(split, length, first_gram, keep_first), _RUN)
+    for gram in [*longer, None]:
+        judged = (runs.repartition("bucket")
+                  .withColumn("full", F.col("sure") | (place != first if keep_first else first != last))
+                  .withColumn("open", place == first)
+                  .withColumn("open", F.col("open") & (F.min("context").over(bucket) != F.max("context").over(bucket)))
+                  .where("full OR open"))
+        if gram is None:
+            break
+        by_doc = judged.groupBy("id", "tag").agg(F.collect_list(F.when(F.col("full"), packed)).alias("full"),
+                                                 F.collect_list(F.when(F.col("open"), packed)).alias("open"))
+        runs = docs.join(by_doc, ["id", "tag"], "left").mapInArrow(_refined(split, length, gram, keep_first), _RUN)
+    found = judged.groupBy("id", "tag").agg(F.collect_list(packed).alias("runs"))
     return docs.join(found, ["id", "tag"], "left").select(
         F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "text", "runs")
