@@ -26,7 +26,7 @@ from marketlake.llm.components import connected
 from marketlake.llm.documents import NO_ID, keyed, table
 from marketlake.llm.windows import U64, blocks, combine, string_names, window_starts
 from marketlake.llm.words import CASELESS_BYTES, word_names
-from marketlake.session import ensure_checkpoint_dir
+from marketlake.session import ensure_checkpoint_dir, scratch_path
 
 #: Words in a shingle.
 SHINGLE = 5
@@ -137,16 +137,21 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     nodes = (signed.where("size > 0").groupBy("print", "print2")
              .agg(F.min(F.struct("id", "tag", "bands")).alias("first"))
              .select("print", "print2", "first.*").withColumn("node", F.monotonically_increasing_id()).checkpoint())
-    text = nodes.select("node", "id", "tag").join(texts.select("id", "tag", "text").distinct(), ["id", "tag"])
+    members = (nodes.select("node", F.explode("bands").alias("bucket"))
+               .withColumn("members", F.count("*").over(Window.partitionBy("bucket")))
+               .where("members > 1").checkpoint())
+    # only candidates' texts move again, so they are set aside once
+    aside = scratch_path(docs.sparkSession, "candidate-texts")
+    (nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "id", "tag")
+     .join(texts.select("id", "tag", "text"), ["id", "tag"]).dropDuplicates(["node"])
+     .select("node", "text").write.parquet(aside))
+    text = docs.sparkSession.read.parquet(aside)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         a, b = (text.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
         return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(
             _confirm, "a long, b long").checkpoint()
 
-    members = (nodes.select("node", F.explode("bands").alias("bucket"))
-               .withColumn("members", F.count("*").over(Window.partitionBy("bucket")))
-               .where("members > 1").checkpoint())
     central = members.groupBy("node").agg(F.sum("members").alias("weight"))
     leaders = (members.join(central, "node").groupBy("bucket")
                .agg(F.max(F.struct("weight", "node")).alias("leader")).select("bucket", "leader.node"))

@@ -124,7 +124,7 @@ def anchor_lengths(length: int, gram: int) -> list[int]:
     """Anchors for each refinement: the room they leave in a window shrinks until there is none."""
     room, lengths = length - gram, [gram]
     while room:
-        room = room * 2 // 5 if room > 12 else 0
+        room = room * 2 // 5 if room > 5 else 0
         lengths.append(length - room)
     return lengths
 
