@@ -23,7 +23,7 @@ from marketlake.llm.repeated_windows import removed, unpack, with_repeated_windo
 #: Bytes that a repeated string must have to be removed.
 MIN_BYTES = 100
 #: Bytes of the q-grams that form the first buckets.
-GRAM_BYTES = 28
+GRAM_BYTES = 20
 
 _BYTE_NAMES = np.random.default_rng(7).integers(0, 2**64 - 1, 256, dtype=np.uint64)
 
