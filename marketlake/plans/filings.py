@@ -42,7 +42,7 @@ SHARES = "Saham"
 INSTANCE_LINK = "instance.zip"
 PERIOD_CODES = {"annual": "audit", "quarterly": "tw1"}
 REPEAT_MARK = r" \(1\)\.zip$"
-SNIFF_SCHEME = 'scheme="http://www.idx.co.id"'
+SNIFF_SCHEME = "http://www.idx.co.id"
 SNIFF_MIN_CHARS = 100
 DEFAULT_CUTOFF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -112,8 +112,11 @@ def expanded_archives(archives: DataFrame) -> DataFrame:
 
 
 def instance_members(archives: DataFrame) -> DataFrame:
-    """Instance members of archives that open: ``(path, member, member_pos, xml, error)``."""
-    ex = expanded_archives(archives).filter(F.col("open_error").isNull())
+    """Instance members of readable archives: ``(path, member, member_pos, xml, error)``.
+
+    An archive with one damaged member is left out whole.
+    """
+    ex = expanded_archives(archives).filter(F.col("open_error").isNull() & F.col("read_error").isNull())
     return ex.select("path", F.explode("members").alias("m")).select("path", "m.*")
 
 
@@ -288,12 +291,21 @@ def first_valid_filing(spark: SparkSession, root: str) -> DataFrame:
     return first_valid(docs, ["member", "member_pos", "ticker"])
 
 
+def sniffed_entity(xml: Column) -> Column:
+    """Text of the first filled ``identifier`` element in the exchange's scheme, without parsing the document."""
+    elements = F.filter(F.transform(F.split(xml, "<identifier"), lambda rest, i: F.struct(
+        i.alias("place"), F.substring_index(rest, ">", 1).alias("attributes"),
+        F.substring_index(F.substring_index(rest, "</identifier>", 1), ">", -1).alias("text"))),
+        lambda e: (e["place"] > 0) & e["attributes"].contains(f'scheme="{SNIFF_SCHEME}"')
+        & (e["text"] != "") & ~e["text"].contains("<"))
+    return F.get(elements, F.lit(0))["text"]
+
+
 def ticker_sniff(spark: SparkSession, root: str) -> DataFrame:
-    """Regex ticker check on the raw text, falling back to the parsed identifier."""
+    """Ticker check on the raw text, falling back to the parsed identifier."""
     tickers = read_table(spark, root, "tickers")
     members = instance_members(read_table(spark, root, "filing_archives")).filter(F.col("xml").isNotNull())
-    pattern = r'<identifier[^>]*' + SNIFF_SCHEME.replace(".", r"\.") + r'[^>]*>([^<]+)</identifier>'
-    raw = F.regexp_extract("xml", pattern, 1)
+    raw = F.coalesce(sniffed_entity(F.col("xml")), F.lit(""))
     sniffed = (members.withColumn("_long", F.length(strip_unicode("xml")) >= SNIFF_MIN_CHARS)
                       .withColumn("_x", F.when(raw != "", strip_unicode(raw))))
     docs = parsed_members(sniffed).withColumn(

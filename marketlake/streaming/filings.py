@@ -19,7 +19,7 @@ from marketlake.plans.filings import all_share_links, corrupt_of, filing_records
 from marketlake.session import ensure_checkpoint_dir, scratch_path
 from marketlake.sources.sinks import append_new_rows, replace_partitions, stored_or_empty
 from marketlake.sources.tables import read_table
-from marketlake.streaming.runner import persisted, run_available
+from marketlake.streaming.runner import NO_AGE_LIMIT, landed_table, persisted, run_available
 
 RECORD_COLUMNS = ["path", "ticker", "year", "period_code", *METRICS]
 
@@ -28,7 +28,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, cont
 
 
 def archive_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                        max_file_age: str = "3650d") -> DataFrame:
+                        max_file_age: str = NO_AGE_LIMIT) -> DataFrame:
     """Downloaded archives as a ``binaryFile`` stream in the archive schema.
 
     Archives keep the modification time of their download, which can be far
@@ -49,7 +49,7 @@ def archive_file_stream(spark: SparkSession, folder: str, max_files_per_trigger:
 
 def archive_table_stream(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """Archive rows landed as Parquet (the archive schema), as a stream."""
-    reader = spark.readStream.schema(schemas.FILING_ARCHIVES)
+    reader = spark.readStream.schema(schemas.FILING_ARCHIVES).option("maxFileAge", NO_AGE_LIMIT)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)
@@ -87,13 +87,14 @@ def run_filing_ingest(spark: SparkSession, stream: DataFrame, links: DataFrame,
 
 
 def stored_records(spark: SparkSession, state_path: str) -> DataFrame:
-    state = spark.read.parquet(state_path)
+    metrics = ", ".join(f"{m} double" for m in METRICS)
+    state = stored_or_empty(spark, state_path, f"path string, ticker string, {metrics}, year int, period_code string")
     return state.filter(F.col("ticker").isNotNull()).select(*RECORD_COLUMNS)
 
 
 def streaming_filing_ingest(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "streaming_filing_ingest")
-    run_filing_ingest(spark, archive_table_stream(spark, root, glob="filing_archives.parquet"),
+    run_filing_ingest(spark, archive_table_stream(spark, landed_table(root, "filing_archives")),
                       read_table(spark, root, "filing_links"), read_table(spark, root, "tickers"),
                       f"{base}/state", f"{base}/checkpoint")
     return stored_records(spark, f"{base}/state")

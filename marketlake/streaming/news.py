@@ -21,15 +21,13 @@ from marketlake.operators.summarize import default_model
 from marketlake.session import scratch_path
 from marketlake.sources.sinks import append_new_rows, replace_partitions, stored_or_empty
 from marketlake.sources.tables import read_table
-from marketlake.streaming.runner import run_available
+from marketlake.streaming.runner import NO_AGE_LIMIT, landed_table, run_available
 
 
 def table_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
-                 max_files_per_trigger: int | None = None, max_file_age: str | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, max_file_age: str = NO_AGE_LIMIT) -> DataFrame:
     """Parquet files landed under ``folder`` as a stream with ``schema``."""
-    reader = spark.readStream.schema(schema)
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
+    reader = spark.readStream.schema(schema).option("maxFileAge", max_file_age)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -59,7 +57,7 @@ def run_news_ingest(spark: SparkSession, stream: DataFrame, article_pages: DataF
 
 def streaming_monthly_news_counts(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "streaming_monthly_news_counts")
-    run_monthly_counts(table_stream(spark, root, schemas.ARTICLES, glob="articles.parquet"),
+    run_monthly_counts(table_stream(spark, landed_table(root, "articles"), schemas.ARTICLES),
                        f"{base}/counts", f"{base}/checkpoint")
     counts = spark.read.schema("article_count long, year int, month int").parquet(f"{base}/counts")
     return counts.select("year", "month", "article_count")
@@ -67,7 +65,7 @@ def streaming_monthly_news_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_news_ingest(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "streaming_news_ingest")
-    run_news_ingest(spark, table_stream(spark, root, schemas.LISTING_PAGES, glob="listing_pages.parquet"),
+    run_news_ingest(spark, table_stream(spark, landed_table(root, "listing_pages"), schemas.LISTING_PAGES),
                     read_table(spark, root, "article_pages"), read_table(spark, root, "articles"),
                     f"{base}/articles", f"{base}/checkpoint")
     return spark.read.schema(schemas.ARTICLES).parquet(f"{base}/articles").select(*ARTICLE_COLUMNS)

@@ -24,22 +24,19 @@ from marketlake.operators.dimensions import sized_broadcast
 from marketlake.operators.quotes import universe_rows
 from marketlake.plans.prices import PRICES_CLUSTER, QUOTE_COLUMNS, bars_by_date, read_prices, with_storage_keys
 from marketlake.session import scratch_path
-from marketlake.sources.sinks import append_new_rows, replace_partitions
+from marketlake.sources.sinks import append_new_rows, replace_partitions, stored_or_empty
 from marketlake.sources.tables import read_table
-from marketlake.streaming.runner import persisted, run_available
+from marketlake.streaming.runner import NO_AGE_LIMIT, landed_table, persisted, run_available
 
 
 def quote_stream(spark: SparkSession, folder: str, glob: str | None = None,
-                 max_files_per_trigger: int | None = None, max_file_age: str | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, max_file_age: str = NO_AGE_LIMIT) -> DataFrame:
     """Landed quote files as a stream with the declared schema.
 
-    Files are taken in modification-time order, which is landing order.  Set
-    ``max_file_age`` when files can land with times older than the file
-    source's default age limit relative to the newest file seen.
+    Files are taken in modification-time order, which is landing order, and
+    however old they are; ``max_file_age`` limits that.
     """
-    reader = spark.readStream.schema(schemas.QUOTES)
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
+    reader = spark.readStream.schema(schemas.QUOTES).option("maxFileAge", max_file_age)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -92,7 +89,7 @@ def run_daily_bars(spark: SparkSession, stream: DataFrame, tickers: DataFrame,
 def streaming_quote_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed quotes into a fresh prices table; returns the table."""
     base = scratch_path(spark, "streaming_quote_ingest")
-    run_quote_ingest(spark, quote_stream(spark, root, glob="quotes.parquet"),
+    run_quote_ingest(spark, quote_stream(spark, landed_table(root, "quotes")),
                      read_table(spark, root, "tickers"), f"{base}/prices", f"{base}/checkpoint")
     return read_prices(spark, f"{base}/prices").select(*QUOTE_COLUMNS)
 
@@ -100,11 +97,11 @@ def streaming_quote_ingest(spark: SparkSession, root: str) -> DataFrame:
 def streaming_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed quotes into fresh prices and daily bars tables; returns the bars."""
     base = scratch_path(spark, "streaming_daily_bars")
-    run_daily_bars(spark, quote_stream(spark, root, glob="quotes.parquet"),
+    run_daily_bars(spark, quote_stream(spark, landed_table(root, "quotes")),
                    read_table(spark, root, "tickers"), f"{base}/prices", f"{base}/bars",
                    f"{base}/checkpoint")
-    bars = spark.read.schema("ticker string, open double, high double, low double, close double, "
-                             "volume long, date date").parquet(f"{base}/bars")
+    bars = stored_or_empty(spark, f"{base}/bars", "ticker string, open double, high double, low double, close double, "
+                           "volume long, date date")
     return bars.select("ticker", "date", "open", "high", "low", "close", "volume")
 
 

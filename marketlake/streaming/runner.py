@@ -7,6 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 
+#: Landed files keep old times; the file source would skip those far older than the newest one.
+NO_AGE_LIMIT = "36500d"
+
+
+def landed_table(root: str, name: str) -> str:
+    """Where a landed table's files are: matches a single file as well as a folder of part files."""
+    return f"{root}/{name}.parque[t]"
+
+
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
                   output_mode: str = "append") -> None:
     """Process everything available now in micro-batches, then stop.

@@ -146,3 +146,19 @@ def test_newer_unusable_copy_replaces_record(spark, tmp_dir):
         filing_streams.run_filing_ingest(spark, stream, links, tickers, state, ckpt)
         got = filing_streams.stored_records(spark, state).collect()
         assert len(got) == (1 - i)
+
+
+def test_streams_read_folder_tables_old_files_and_empty_tables(spark, sf0001, tmp_dir):
+    from marketlake.streaming import filings, news, quotes
+    jobs = {"quotes": quotes.streaming_quote_ingest, "articles": news.streaming_monthly_news_counts,
+            "filing_archives": filings.streaming_filing_ingest}
+    for name in ["tickers", "quotes", "listing_pages", "article_pages", "articles", "filing_links", "filing_archives"]:
+        rows = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        rows.repartition(2).write.parquet(f"{tmp_dir}/parts/{name}.parquet")
+        rows.limit(0).write.parquet(f"{tmp_dir}/none/{name}.parquet")
+        part = next(f for f in sorted(os.listdir(f"{tmp_dir}/parts/{name}.parquet")) if f.endswith(".parquet"))
+        os.utime(f"{tmp_dir}/parts/{name}.parquet/{part}", (1_600_000_000, 1_600_000_000))
+    for job in jobs.values():
+        assert job(spark, f"{tmp_dir}/parts").count() == job(spark, sf0001).count() > 0
+        assert job(spark, f"{tmp_dir}/none").count() == 0
+    assert quotes.streaming_daily_bars(spark, f"{tmp_dir}/none").count() == 0
