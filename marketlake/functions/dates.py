@@ -15,6 +15,8 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketlake.functions.text import collapse_whitespace
+
 EXCHANGE_TZ = "Asia/Jakarta"
 MICROS_PER_DAY = 86_400_000_000
 
@@ -120,12 +122,6 @@ def local_day_bounds(day: dt.date, tz: str = EXCHANGE_TZ) -> tuple[int, int]:
             to_utc_micros(dt.datetime(nxt.year, nxt.month, nxt.day, tzinfo=zone)))
 
 
-def day_start_utc(ts: Column | str, tz: str = EXCHANGE_TZ) -> Column:
-    """UTC instant of local midnight starting the local day of ``ts``."""
-    midnight_local = F.floor(local_micros(ts, tz) / F.lit(MICROS_PER_DAY)) * F.lit(MICROS_PER_DAY)
-    return F.to_utc_timestamp(F.timestamp_micros(midnight_local), tz)
-
-
 # Leading ISO date of a stored article date text, followed by nothing, a space
 # or 'T' (time part).
 _LEADING_ISO_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:$|[ T])"
@@ -143,6 +139,31 @@ def article_date(date_text: Column | str) -> Column:
     return F.when(iso != "", F.try_to_date(iso, "yyyy-MM-dd"))
 
 
-def year_month(d: Column | str) -> list[Column]:
-    c = _col(d)
-    return [F.year(c).cast("int").alias("year"), F.month(c).cast("int").alias("month")]
+# Indonesian month names, January to December.
+MONTH_NAMES = ["Januari", "Februari", "Maret", "April", "Mei", "Juni", "Juli", "Agustus", "September", "Oktober",
+               "November", "Desember"]
+_SLASHED_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{2})(?:$| )"
+_NAMED_DATE = r"(?i)^(?:[^ ,]+, )?([0-9]{1,2}) (" + "|".join(MONTH_NAMES) + r") ([0-9]{4})(?:$| )"
+
+
+def listing_date(date_text: Column | str) -> Column:
+    """The date that a listing's date text names in any of its forms, or null.
+
+    Besides the ISO dates of ``article_date`` these are ``DD/MM/YY`` (from 2000
+    on) and a day, an Indonesian month name and a year, which a weekday and a
+    comma may precede.  White space runs count as one space; text after the date
+    is ignored, and impossible dates are null.
+    """
+    text = collapse_whitespace(_col(date_text))
+
+    def day_of(pattern: str, year: Column, month: Column) -> Column:
+        day = F.lpad(F.regexp_extract(text, pattern, 1), 2, "0")
+        return F.when(text.rlike(pattern), F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-MM-dd"))
+
+    names = F.array(*(F.lit(name.lower()) for name in MONTH_NAMES))
+    named_month = F.array_position(names, F.lower(F.regexp_extract(text, _NAMED_DATE, 2)))
+    return F.coalesce(
+        article_date(text),
+        day_of(_SLASHED_DATE, F.concat(F.lit("20"), F.regexp_extract(text, _SLASHED_DATE, 3)),
+               F.regexp_extract(text, _SLASHED_DATE, 2)),
+        day_of(_NAMED_DATE, F.regexp_extract(text, _NAMED_DATE, 3), F.lpad(named_month.cast("string"), 2, "0")))

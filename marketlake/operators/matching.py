@@ -1,14 +1,8 @@
 """Resolving a free-text identifier to the first universe code it contains.
 
-"First" is universe order (``priority``).  Two exact strategies:
-
-* a universe of at most ``LITERAL_MAX_CODES`` codes (checked by a bounded
-  read) is inlined as an ordered literal array, and the match is the
-  projection ``get(filter(codes, c -> contains(text, c)), 0)`` - no join, no
-  shuffle, at most that many substring tests per document;
-* a larger universe is matched by an equi join: every substring of the text
-  whose length is one of the universe's code lengths is exploded and joined
-  to the codes, then the smallest priority wins per row.
+"First" is universe order (``priority``).  The universe travels to every task
+as one ordered array, and the match is a projection over it: no join and no
+shuffle, so documents are parsed once whatever the size of the universe.
 """
 
 from __future__ import annotations
@@ -16,38 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LITERAL_MAX_CODES = 2_000
-
-
-def with_first_code(df: DataFrame, text: Column, out: str, tickers: DataFrame,
-                    key: list[str], literal_max: int = LITERAL_MAX_CODES) -> DataFrame:
-    """Add column ``out``: the first universe code contained in ``text``, or null.
-
-    ``key`` must identify a row of ``df`` (used only by the join strategy).
-    """
-    codes = tickers.select("ticker", "priority")
-    # One bounded read both checks the size and fetches a small universe.
-    head = codes.orderBy("priority", "ticker").limit(literal_max + 1).collect()
-    if len(head) <= literal_max:
-        ordered = [r["ticker"] for r in head]
-        arr = F.array(*[F.lit(c) for c in ordered]) if ordered else F.array().cast("array<string>")
-        return df.withColumn(out, F.get(F.filter(arr, lambda c: text.contains(c)), 0))
-    return _join_first_code(df, text, out, codes, key)
-
-
-def _substrings_of_length(n: int) -> Column:
-    """All substrings of ``_text`` with ``n`` characters (shorter texts give
-    themselves, which can never equal an ``n``-character code)."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length("_text") - F.lit(n - 1), F.lit(1)))
-    return F.transform(starts, lambda i: F.substring(F.col("_text"), i, n))
-
 
-def _join_first_code(df: DataFrame, text: Column, out: str, codes: DataFrame, key: list[str]) -> DataFrame:
-    # The distinct code lengths: a handful of values, however large the universe.
-    lengths = [r[0] for r in codes.select(F.length("ticker")).distinct().collect() if r[0]]
-    t = df.select(*key, text.alias("_text"))
-    subs = F.flatten(F.array(*[_substrings_of_length(n) for n in lengths]))
-    cands = t.select(*key, F.explode(F.array_distinct(subs)).alias("_cand"))
-    matched = (cands.join(codes, cands["_cand"] == codes["ticker"], "inner")
-                    .groupBy(*key).agg(F.min_by("ticker", "priority").alias(out)))
-    return df.join(matched, key, "left")
+def with_first_code(df: DataFrame, text: Column, out: str, tickers: DataFrame) -> DataFrame:
+    """Add column ``out``: the first universe code contained in ``text``, or null."""
+    codes = tickers.agg(F.array_sort(F.collect_list(F.struct("priority", "ticker")))).scalar()
+    found = F.get(F.filter("_codes", lambda code: text.contains(code["ticker"])), 0)
+    return df.withColumn("_codes", codes).withColumn(out, found["ticker"]).drop("_codes")

@@ -20,6 +20,7 @@ All rules that choose a value from these arrays run as Spark expressions in
 from __future__ import annotations
 
 import sys
+from collections import Counter
 from xml.parsers import expat
 
 import pandas as pd
@@ -124,9 +125,9 @@ def parse_instance(xml: str | None) -> dict:
         if el.path == "entity" and stack:
             stack[-1].path = "context-done"
         if el.depth == 1 and el.children is not None:
-            names = [c["name"] for c in el.children]
+            times = Counter(c["name"] for c in el.children)
             for c in el.children:
-                c["repeated"] = names.count(c["name"]) > 1
+                c["repeated"] = times[c["name"]] > 1
             facts.append({"name": el.name, "context_ref": el.attrs.get("contextRef"),
                           "n_attrs": len(el.attrs), "text": text, "n_children": el.n_children,
                           "children": el.children})

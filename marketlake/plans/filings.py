@@ -29,7 +29,7 @@ from marketlake.operators.facts import (
     metric_values,
     with_metric_sources,
 )
-from marketlake.operators.dimensions import sized_broadcast
+from marketlake.operators.dimensions import possible_matches
 from marketlake.operators.matching import with_first_code
 from marketlake.operators.xbrl import instance_parts
 from marketlake.sources.sinks import replace_partitions, stored_or_empty, write_quarantine
@@ -146,7 +146,7 @@ def accepted_documents(members: DataFrame, tickers: DataFrame) -> DataFrame:
     docs = (parsed_members(members).filter("accepted")
             .withColumn("identifier", identifier())
             .withColumn("scheme", F.col("doc.id_scheme")))
-    return with_first_code(docs, F.col("identifier"), "ticker", tickers, key=["path", "member_pos"])
+    return with_first_code(docs, F.col("identifier"), "ticker", tickers)
 
 
 def first_valid(documents: DataFrame, columns: list[str]) -> DataFrame:
@@ -177,9 +177,9 @@ def filing_records(links: DataFrame, archives: DataFrame, tickers: DataFrame,
     with a null ticker, so a newer empty copy can replace an older record.
     """
     copies = newest_copy(links, archives.select("path", "modification_time"))
-    # Archive bytes are large: select the needed copies with a broadcast
-    # (size-checked) semi join so ``content`` is never shuffled.
-    needed = archives.join(sized_broadcast(copies.select("path").distinct()), "path", "left_semi")
+    # Archive bytes are large, so they are parsed where they are read and only
+    # the records are joined.
+    needed = possible_matches(archives, "path", copies)
     docs = documents_with_metrics(instance_members(needed), tickers)
     firsts = first_valid(docs, ["member", "member_pos", "ticker", *_SRC])
     return copies.join(firsts, "path", "left" if keep_empty else "inner")
@@ -310,8 +310,8 @@ def ticker_sniff(spark: SparkSession, root: str) -> DataFrame:
                       .withColumn("_x", F.when(raw != "", strip_unicode(raw))))
     docs = parsed_members(sniffed).withColumn(
         "_id", F.when(F.col("accepted"), identifier()))
-    docs = with_first_code(docs, F.upper(F.col("_x")), "_x_code", tickers, key=["path", "member_pos"])
-    docs = with_first_code(docs, F.col("_id"), "_id_code", tickers, key=["path", "member_pos"])
+    docs = with_first_code(docs, F.upper(F.col("_x")), "_x_code", tickers)
+    docs = with_first_code(docs, F.col("_id"), "_id_code", tickers)
     from_regex = F.coalesce(F.col("_x_code"), F.concat(F.lit("UNKNOWN("), F.col("_x"), F.lit(")")))
     from_id = F.coalesce(F.col("_id_code"), F.concat(F.lit("UNKNOWN("), F.col("_id"), F.lit(")")))
     sniff = (F.when(~F.col("_long"), F.lit(None).cast("string"))

@@ -167,28 +167,34 @@ def crawl_yield(spark: SparkSession, root: str) -> DataFrame:
     """Per crawl: pages landed, links found, distinct URLs and unseen URLs."""
     pages = read_table(spark, root, "listing_pages")
     stored = read_table(spark, root, "articles").select("url").distinct().withColumn("_stored", F.lit(True))
-    parsed = parsed_listing(pages.select("crawl_id", "page", "fetched_at", "status", "html"))
-    per_page = (parsed.groupBy("crawl_id")
-                      .agg(F.min("fetched_at").alias("started_at"),
-                           F.count(F.lit(1)).alias("pages"),
-                           F.count_if(F.col("status") == 200).alias("ok_pages"),
-                           F.sum(F.size("_parts.links")).cast("long").alias("items")))
-    per_url = items_of(parsed).select("crawl_id", "url").distinct()
-    urls = (per_url.join(stored, "url", "left")
+    parsed = parsed_listing(pages.select("crawl_id", "fetched_at", "status", "html"))
+    # one row per link; a page without links keeps one row, and a page is counted at its first
+    links = parsed.select("crawl_id", "fetched_at", "status", F.posexplode_outer("_parts.links").alias("pos", "link"))
+    first = F.coalesce("pos", F.lit(0)) == 0
+    per_url = (links.groupBy("crawl_id", absolute_url(F.col("link.href"), SITE_BASE).alias("url"))
+                    .agg(F.min("fetched_at").alias("started_at"),
+                         F.count_if(first).alias("pages"),
+                         F.count_if(first & (F.col("status") == 200)).alias("ok_pages"),
+                         F.count("pos").alias("items")))
+    listed = F.col("items") > 0
+    return (per_url.join(stored, "url", "left")
                    .groupBy("crawl_id")
-                   .agg(F.count(F.lit(1)).alias("distinct_urls"),
-                        F.count_if(F.col("_stored").isNull()).alias("unseen_urls")))
-    return (per_page.join(urls, "crawl_id", "left")
-                    .select("crawl_id", "started_at", "pages", "ok_pages", "items",
-                            F.coalesce("distinct_urls", F.lit(0)).alias("distinct_urls"),
-                            F.coalesce("unseen_urls", F.lit(0)).alias("unseen_urls")))
+                   .agg(F.min("started_at").alias("started_at"), F.sum("pages").alias("pages"),
+                        F.sum("ok_pages").alias("ok_pages"), F.sum("items").alias("items"),
+                        F.count_if(listed).alias("distinct_urls"),
+                        F.count_if(listed & F.col("_stored").isNull()).alias("unseen_urls")))
 
 
 def article_fetch_failures(spark: SparkSession, root: str) -> DataFrame:
     """Unseen listed URLs that cannot be stored, with the reason."""
-    items = extract_items(read_table(spark, root, "listing_pages"))
-    urls = unseen(items.select("url").distinct(), read_table(spark, root, "articles"))
-    pages = read_table(spark, root, "article_pages").join(urls, "url", "left_semi")
+    return fetch_failures(read_table(spark, root, "listing_pages"), read_table(spark, root, "article_pages"),
+                          read_table(spark, root, "articles"))
+
+
+def fetch_failures(listing_pages: DataFrame, article_pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Listed URLs that are not in ``stored`` and cannot be added, with the reason."""
+    urls = unseen(extract_items(listing_pages).select("url").distinct(), stored)
+    pages = article_pages.join(urls, "url", "left_semi")
     ok = F.col("status") == 200
     per_url = (pages.withColumn("_body", F.when(ok, body_text("html")))
                     .groupBy("url")
@@ -256,10 +262,11 @@ def run_news_job(spark: SparkSession, root: str, articles_path: str, rejects_pat
     ``failures_path``; the job goes on without them.
     """
     stored = stored_or_empty(spark, articles_path, schemas.ARTICLES)
-    fresh = new_articles(read_table(spark, root, "listing_pages"),
-                         read_table(spark, root, "article_pages"), stored, model_factory)
+    listing, pages = read_table(spark, root, "listing_pages"), read_table(spark, root, "article_pages")
+    fresh = new_articles(listing, pages, stored, model_factory)
     if rejects_path:
         write_quarantine(listing_rejects(spark, root), rejects_path)
     if failures_path:
-        write_quarantine(article_fetch_failures(spark, root), failures_path)
+        read = listing.filter(F.col("page").between(1, MAX_PAGE))
+        write_quarantine(fetch_failures(read, pages, stored), failures_path)
     return append_new_rows(fresh, articles_path, keys=["url"])

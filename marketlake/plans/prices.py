@@ -15,13 +15,13 @@ from pyspark.sql import types as T
 
 from marketlake import schemas
 from marketlake.functions.dates import (
+    MICROS_PER_DAY,
     local_date,
     local_day_of,
     previous_month,
     previous_year,
     utc_instant,
 )
-from marketlake.operators.dimensions import sized_broadcast
 from marketlake.operators.ohlcv import ohlcv
 from marketlake.operators.quotes import (
     in_universe,
@@ -221,8 +221,7 @@ def last_bar_per_ticker(spark: SparkSession, root: str) -> DataFrame:
     members = in_universe(quotes, tickers)
     last = (members.groupBy("ticker").agg(F.max("ts").alias("_last_ts"))
                    .select(F.col("ticker").alias("_t"), local_date("_last_ts").alias("_last_date")))
-    last = sized_broadcast(last)
-    on_last = (members.join(last, (members["ticker"] == last["_t"]) & (local_date(members["ts"]) == last["_last_date"]), "left_semi"))
+    on_last = (members.join(F.broadcast(last),(members["ticker"] == last["_t"]) & (local_date(members["ts"]) == last["_last_date"]), "left_semi"))
     return bars_by_date(once_per_seq(nan_to_null(on_last)))
 
 
@@ -233,10 +232,9 @@ def last_bar_per_ticker(spark: SparkSession, root: str) -> DataFrame:
 def latest_trading_day(spark: SparkSession, root: str) -> DataFrame:
     """The latest local date in the prices table and its number of rows."""
     quotes, tickers = _inputs(spark, root)
-    per_day = (with_local_date(universe_rows(quotes, tickers))
-               .groupBy("date").agg(F.count(F.lit(1)).alias("rows")))
-    return (per_day.agg(F.max("date").alias("latest_date"), F.max_by("rows", "date").alias("rows"))
-                   .filter(F.col("latest_date").isNotNull()))
+    day = latest_day_filter(in_universe(quotes.select("ticker", "ts"), tickers))
+    return (with_local_date(universe_rows(quotes.filter(day), tickers))
+            .groupBy(F.col("date").alias("latest_date")).agg(F.count(F.lit(1)).alias("rows")))
 
 
 def trading_days(spark: SparkSession, root: str) -> DataFrame:
@@ -262,7 +260,8 @@ def ticker_month_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker and month: local dates, bars, zero- and null-volume bars, late bars."""
     quotes, tickers = _inputs(spark, root)
     rows = with_local_date(universe_rows(quotes, tickers))
-    late = F.col("fetched_at") > F.col("ts") + F.expr("INTERVAL 1 DAY")
+    # 24 hours, which a calendar day of the session's time zone need not have
+    late = F.unix_micros("fetched_at") - F.unix_micros("ts") > MICROS_PER_DAY
     per_day = (rows.groupBy("ticker", "date")
                    .agg(F.count(F.lit(1)).alias("bars"),
                         F.count_if(F.col("volume") == 0).alias("zero_volume_bars"),

@@ -74,6 +74,12 @@ def tmp_dir():
     return tempfile.mkdtemp(prefix="marketlake-test-")
 
 
+def write_rows(spark, root: str, name: str, schema, rows: list[dict]) -> None:
+    """Write a landing table from rows that leave out what doesn't matter."""
+    values = [tuple(row.get(field.name) for field in schema.fields) for row in rows]
+    spark.createDataFrame(values, schema).write.parquet(f"{root}/{name}.parquet")
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

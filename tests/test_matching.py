@@ -1,9 +1,11 @@
-"""Ticker resolution and mention matching: both strategies give the same answer."""
+"""Ticker resolution and mention matching."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from marketlake import schemas
@@ -16,18 +18,16 @@ def _tickers(spark, codes):
                                  schemas.TICKERS)
 
 
-def test_literal_and_join_strategies_agree(spark):
+@pytest.mark.parametrize("more", [0, 2_500])
+def test_first_code_in_universe_order(spark, more):
     # Made-up codes and identifiers for the test.
-    codes = ["AALI", "ABBA", "AB", "XYZW", "ABBAX"]
-    texts = ["ABBA_AALI", "XABBAX", "ZZZ", "", None, "AB", "ABBAXYZW", "aali"]
+    codes = ["QALI", "QBBA", "QB", "XYZW", "QBBAX", *(f"N{i:05d}" for i in range(more))]
+    texts = ["QBBA_QALI", "XQBBAX", "ZZZ", "", None, "QB", "QBBAXYZW", "qali"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "k int, t string")
-    t = _tickers(spark, codes)
-    literal = with_first_code(df, F.col("t"), "code", t, key=["k"])
-    joined = with_first_code(df, F.col("t"), "code", t, key=["k"], literal_max=0)
-    a = sorted((r.k, r.code) for r in literal.collect())
-    b = sorted((r.k, r.code) for r in joined.collect())
-    assert a == b
-    assert dict(a) == {0: "AALI", 1: "ABBA", 2: None, 3: None, 4: None, 5: "AB", 6: "ABBA", 7: None}
+    found = with_first_code(df, F.col("t"), "code", _tickers(spark, codes))
+    assert {r.k: r.code for r in found.collect()} == {
+        0: "QALI", 1: "QBBA", 2: None, 3: None, 4: None, 5: "QB", 6: "QBBA", 7: None}
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_mentions_with_boundaries_and_odd_codes(spark):

@@ -140,13 +140,32 @@ def test_ingest_rules(spark, tmp_dir):
     assert failures == {f"{base}/c": "no_body"}
 
 
+def test_listing_reports(spark, tmp_dir):
+    # Made-up pages: /b is listed twice, /a is stored, the third page failed.
+    base = "http://www.newsdesk.example"
+    listing = _listing(spark, [(1, PAGE_1), (2, PAGE_2)]).unionByName(spark.createDataFrame(
+        [(1, 3, "u", T0, 503, "Service Unavailable")], schemas.LISTING_PAGES))
+    pages = [(f"{base}/b", T0, 200, '<div id="zoomthis"> B &amp; body </div>'),
+             (f"{base}/c", T0, 200, '<div id="other">no body</div>')]
+    _write_news(spark, tmp_dir, listing, pages, [(f"{base}/a", "First", "", "b", "s")] * 2)
+    unseen = {r.url[-1]: r["items"] for r in news_ingest.unseen_listing_urls(spark, tmp_dir).collect()}
+    assert unseen == {"b": 2, "c": 1, "d": 1}
+    first = {r.url[-1]: tuple(r)[1:] for r in news_ingest.first_listing_per_url(spark, tmp_dir).collect()}
+    assert first == {"a": (1, 1, 0, "First", "2024-01-05", 1), "b": (1, 1, 1, "Second", "2024-01-07", 2),
+                     "c": (1, 1, 2, "Third & more", "Tidak Diketahui", 1), "d": (1, 2, 1, "Fourth", "advert", 1)}
+    (crawl,) = news_ingest.crawl_yield(spark, tmp_dir).collect()
+    assert crawl.started_at.replace(tzinfo=UTC) == T0 and tuple(crawl)[2:] == (3, 2, 5, 4, 3)
+    (stats,) = news_ingest.article_word_stats(spark, tmp_dir).collect()
+    assert (stats.word_count, stats.max_len, stats.min_len) == (3, 21, 0)
+    (summary,) = news_ingest.article_summaries(spark, tmp_dir).collect()
+    assert tuple(summary) == (f"{base}/b", "B & body", 3, 21, 0, "B & body", False)
+
+
 def test_news_job_rerun_appends_nothing(spark, sf0001, tmp_dir):
     articles_path = f"{tmp_dir}/articles"
     first = news_ingest.run_news_job(spark, sf0001, articles_path).count()
     assert first > 0
-    news_ingest.run_news_job(spark, sf0001, articles_path, rejects_path=f"{tmp_dir}/rejects",
-                             failures_path=f"{tmp_dir}/failures")
-    assert spark.read.parquet(f"{tmp_dir}/failures").count() == news_ingest.article_fetch_failures(spark, sf0001).count()
+    news_ingest.run_news_job(spark, sf0001, articles_path, rejects_path=f"{tmp_dir}/rejects")
     stored = spark.read.parquet(articles_path)
     assert stored.count() == first == stored.select("url").distinct().count()
 

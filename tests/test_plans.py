@@ -45,9 +45,15 @@ def test_each_parser_runs_once(spark, sf001, query, udf):
     assert len(re.findall(r"ArrowEvalPython \[" + udf, plan)) == 1
 
 
-def test_archive_bytes_are_not_shuffled(spark, sf001):
-    plan = _plan(filings.filing_ingest(spark, sf001))
+@pytest.mark.parametrize("broadcast_bytes", ["10485760", "-1"])
+def test_archive_bytes_are_not_shuffled(spark, sf001, broadcast_bytes):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    try:
+        plan = _plan(filings.filing_ingest(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     for line in plan.splitlines():
         if "Exchange" in line:
             assert "content" not in line
-    assert "SortMergeJoin" not in plan
+    assert len(re.findall(r"ArrowEvalPython \[_archive_contents", plan)) == 1
