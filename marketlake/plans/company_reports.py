@@ -66,13 +66,18 @@ def quote_refetch_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def financial_growth(spark: SparkSession, root: str) -> DataFrame:
-    """Every reported metric beside the same company and period one year earlier.
+    """Every reported metric beside the same company and period one year earlier."""
+    return growth_of(filings.latest_financials(spark, root))
 
-    Growth is relative to the size of the earlier value, so a smaller loss is
+
+def growth_of(records: DataFrame) -> DataFrame:
+    """Growth of each metric over records that are unique by company, year and period.
+
+    It is relative to the size of the earlier value, so a smaller loss is
     positive growth.
     """
     by_year = Window.partitionBy("ticker", "period_code").orderBy("year")
-    records = filings.latest_financials(spark, root).withColumn("_before", F.lag(F.struct("year", *METRICS)).over(by_year))
+    records = records.withColumn("_before", F.lag(F.struct("year", *METRICS)).over(by_year))
 
     def growth(metric: str) -> Column:
         value = F.col(metric)

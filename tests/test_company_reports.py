@@ -59,19 +59,20 @@ def test_price_trends_follow_daily_bars(spark, request, folder):
         assert got[key] == pytest.approx(row)
 
 
-def test_growth_against_the_year_before(spark, sf01):
-    records = {(r.ticker, r.year, r.period_code): r for r in filings.latest_financials(spark, sf01).collect()}
-    want = {}
-    for (ticker, year, period), r in records.items():
-        before = records.get((ticker, year - 1, period))
-        for metric in METRICS:
-            if r[metric] is not None:
-                old = before[metric] if before else None
-                want[ticker, year, period, metric] = (r[metric], old, (r[metric] - old) / abs(old) if old else None)
-    got = {tuple(r)[:4]: tuple(r)[4:] for r in company_reports.financial_growth(spark, sf01).collect()}
-    assert got.keys() == want.keys() and any(row[2] is not None for row in want.values())
-    for key, row in want.items():
-        assert got[key] == pytest.approx(row)
+def test_growth_against_the_year_before(spark, sf001):
+    # Made-up records: company, year, period, net profit, cash.
+    rows = [("QXLI", 2021, "audit", -4.0, 0.0), ("QXLI", 2022, "audit", -1.0, 3.0), ("QXLI", 2023, "audit", None, 6.0),
+            ("QXLI", 2022, "tw1", 5.0, None), ("QXLI", 2024, "tw1", 9.0, None), ("QYBA", 2023, "audit", 2.0, None)]
+    others = [f"CAST(NULL AS DOUBLE) AS {m}" for m in METRICS if m not in ("net_profit", "cash")]
+    records = spark.createDataFrame(rows, "ticker string, year int, period_code string, net_profit double, cash double")
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in company_reports.growth_of(records.selectExpr("*", *others)).collect()}
+    assert got == {
+        ("QXLI", 2021, "audit", "net_profit"): (-4.0, None, None), ("QXLI", 2021, "audit", "cash"): (0.0, None, None),
+        ("QXLI", 2022, "audit", "net_profit"): (-1.0, -4.0, 0.75), ("QXLI", 2022, "audit", "cash"): (3.0, 0.0, None),
+        ("QXLI", 2023, "audit", "cash"): (6.0, 3.0, 1.0), ("QXLI", 2022, "tw1", "net_profit"): (5.0, None, None),
+        ("QXLI", 2024, "tw1", "net_profit"): (9.0, None, None), ("QYBA", 2023, "audit", "net_profit"): (2.0, None, None)}
+    values = company_reports.financial_growth(spark, sf001).count()
+    assert values == sum(r[m] is not None for r in filings.latest_financials(spark, sf001).collect() for m in METRICS)
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
