@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.llm.documents import keyed, table, text_bytes
-from marketlake.llm.repeated_windows import removed, unpack, with_repeated_windows
+from marketlake.llm.repeated_windows import REPEATED, removed, unpack, with_repeated_windows
 
 #: Bytes that a repeated string must have to be removed.
 MIN_BYTES = 100
@@ -38,7 +38,7 @@ def _cut(length: int):
         for batch in batches:
             data, ends = text_bytes(batch.column("text"))
             rows, begin = [], 0
-            for end, runs in zip(ends.tolist(), unpack(batch.column("runs"))):
+            for end, runs in zip(ends.tolist(), unpack(batch.column("runs"), REPEATED)):
                 text, begin = data[begin:end], end
                 gone = removed(runs, length, len(text)) if len(runs[0]) else np.zeros(len(text), dtype=bool)
                 kept = text[~gone].tobytes() if len(runs[0]) else text.tobytes()

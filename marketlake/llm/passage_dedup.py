@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.llm.documents import keyed, table
-from marketlake.llm.repeated_windows import removed, unpack, with_repeated_windows
+from marketlake.llm.repeated_windows import REPEATED, removed, unpack, with_repeated_windows
 from marketlake.llm.words import word_names
 
 #: Words that a repeated passage must have to be removed.
@@ -28,7 +28,7 @@ def _cut(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, runs in zip(batch.column("text").cast(pa.large_binary()), unpack(batch.column("runs"))):
+            for text, runs in zip(batch.column("text").cast(pa.large_binary()), unpack(batch.column("runs"), REPEATED)):
                 words = text.as_py().split()
                 total = len(words)
                 if len(runs[0]):

@@ -31,6 +31,9 @@ from marketlake.llm.windows import U64, Runs, anchored_runs, blocks, combine, co
 #: Texts of a batch -> symbols, each text's end among them, and what turns symbols into names.
 Splitter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], np.ndarray]]]
 
+#: Marks in packed runs: all windows of the run repeat; some may equal windows of runs with another context.
+REPEATED, OPEN = 1, 2
+
 _RUN = "bucket long, context long, id long, tag long, start long, length long, sure boolean"
 
 
@@ -49,64 +52,66 @@ def _runs(split: Splitter, length: int, gram: int, keep_first: bool):
     return describe
 
 
-def _sent(batch, found: list[Runs], doc: np.ndarray, start: np.ndarray, keep_first: bool, settled=()) -> pa.RecordBatch:
-    """Rows for runs of the batch's documents; ``settled`` are further runs known to repeat: doc, start, length."""
+def _sent(batch, found: list[Runs], doc: np.ndarray, start: np.ndarray, keep_first: bool) -> pa.RecordBatch:
+    """Rows for runs of the batch's documents."""
     bucket, context, length = (np.concatenate([getattr(runs, x) for runs in found]) if found else np.empty(0, kind)
                                for x, kind in (("bucket", U64), ("context", U64), ("length", np.int64)))
     ids, tags = (batch.column(x).to_numpy() for x in ("id", "tag"))
-    sure = _settle(bucket, context, ids[doc], tags[doc], start, keep_first)
-    if settled:
-        more, begin, count = settled
-        own = _own_bucket(ids[more], tags[more], begin)
-        bucket, context = np.append(bucket, own), np.append(context, own)
-        doc, start, length = np.append(doc, more), np.append(start, begin), np.append(length, count)
-        sure = np.append(sure, np.ones(len(more), dtype=bool))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(x) for x in (bucket.view(np.int64), context.view(np.int64), ids[doc], tags[doc], start, length, sure)],
-        names=["bucket", "context", "id", "tag", "start", "length", "sure"])
-
-
-def _own_bucket(ids: np.ndarray, tags: np.ndarray, start: np.ndarray) -> np.ndarray:
-    return combine(combine(ids.view(U64), tags.view(U64), 59), start.view(U64), 60)
-
-
-def _settle(bucket, context, ids, tags, start, keep_first: bool) -> np.ndarray:
-    """Decide copies inside one batch: all but the first of a context leave their bucket (in place)."""
-    if not len(bucket):
-        return np.empty(0, dtype=bool)
-    both = combine(bucket, context, 61)
+    sure, away = _settled(combine(bucket, context, 61), ids[doc], tags[doc], start, keep_first)
+    stay = np.ones(len(doc), dtype=bool)
+    stay[away] = False
+    more, begin, count = _joined(doc[away], start[away], length[away])
+    own = ids[more] + tags[more]  # a bucket and context of their own, the same for all of a document
+    doc = np.append(doc[stay], more)
+    columns = {"bucket": np.append(bucket[stay].view(np.int64), own), "context": np.append(context[stay].view(np.int64), own),
+               "id": ids[doc], "tag": tags[doc], "start": np.append(start[stay], begin),
+               "length": np.append(length[stay], count), "sure": np.append(sure[stay], np.ones(len(more), dtype=bool))}
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns.values()], names=list(columns))
+
+
+def _settled(both, ids, tags, start, keep_first: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Decide copies inside one batch: which runs repeat for sure, and those that need no bucket any more.
+
+    The first run of a context stays in its bucket, to stand for the others.
+    """
+    sure = np.zeros(len(both), dtype=bool)
     order = np.argsort(both, kind="stable")
     same = both[order[1:]] == both[order[:-1]]
-    repeated = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-    rows = order[repeated]
+    rows = order[np.append(False, same) | np.append(same, False)] if len(both) else order
+    if not len(rows):
+        return sure, rows
     rows = rows[np.lexsort((start[rows], tags[rows], ids[rows], both[rows]))]
-    first = np.concatenate([[True], both[rows[1:]] != both[rows[:-1]]]) if len(rows) else np.empty(0, dtype=bool)
-    lead = rows[first][np.cumsum(first) - 1] if len(rows) else rows
+    first = np.append(True, both[rows[1:]] != both[rows[:-1]])
+    lead = rows[first][np.cumsum(first) - 1]
     twin = (ids[rows] == ids[lead]) & (tags[rows] == tags[lead]) & (start[rows] == start[lead])
-    sure = np.zeros(len(bucket), dtype=bool)
     sure[rows[~twin]] = True
     if not keep_first:
         sure[lead[~twin]] = True
-    away = rows[~twin]
-    bucket[away] = _own_bucket(ids[away], tags[away], start[away])
-    return sure
+    return sure, rows[~twin]
+
+
+def _joined(doc: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs that follow one another in a document as one."""
+    if not len(doc):
+        return doc, start, length
+    order = np.lexsort((start, doc))
+    doc, start, length = doc[order], start[order], length[order]
+    first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] != (start + length)[:-1])))
+    return doc[first], start[first], np.add.reduceat(length, first)
 
 
 def _refined(split: Splitter, length: int, gram: int, keep_first: bool):
-    """Cut each document's open runs by longer anchors, and pass on its settled ones merged."""
+    """Cut each document's open runs by longer anchors."""
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(batch.column("full").is_valid())
-            if not len(batch):
+            opened = unpack(batch.column("runs"), OPEN)
+            doc = np.repeat(np.arange(len(opened)), [len(x[0]) for x in opened])
+            if not len(doc):
                 continue
+            start, count = map(np.concatenate, zip(*opened))
             symbols, ends, name = split(batch.column("text"))
             begins = np.concatenate([[0], ends[:-1]])
-            full = [merged(*runs) for runs in unpack(batch.column("full"))]
-            settled = (np.repeat(np.arange(len(full)), [len(x[0]) for x in full]), *map(np.concatenate, zip(*full)))
-            opened = unpack(batch.column("open"))
-            doc = np.repeat(np.arange(len(opened)), [len(x[0]) for x in opened])
-            start, count = map(np.concatenate, zip(*opened))
-            found, docs, starts = [], [doc[:0]], [start[:0]]
+            found, docs, starts = [], [], []
             for a in range(0, len(doc), 512):
                 d, s, sizes = doc[a:a + 512], start[a:a + 512], count[a:a + 512] + length - 1
                 stops = np.cumsum(sizes)
@@ -116,7 +121,7 @@ def _refined(split: Splitter, length: int, gram: int, keep_first: bool):
                 found.append(runs)
                 docs.append(d[piece])
                 starts.append(runs.start + moved[piece] - begins[d[piece]])
-            yield _sent(batch, found, np.concatenate(docs), np.concatenate(starts), keep_first, settled)
+            yield _sent(batch, found, np.concatenate(docs), np.concatenate(starts), keep_first)
     return refine
 
 
@@ -129,21 +134,12 @@ def anchor_lengths(length: int, gram: int) -> list[int]:
     return lengths
 
 
-def unpack(runs: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Starts and window counts of each document, from lists of packed runs (null: none)."""
+def unpack(runs: pa.Array, kind: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Starts and window counts of each document's runs of a kind, from lists of packed runs (null: none)."""
     offsets, values = runs.offsets.to_numpy(), runs.values.to_numpy()
     lists = [values[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-    return [(x >> 31, x & 0x7FFFFFFF) for x in lists]
-
-
-def merged(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The same windows as fewest runs."""
-    if not len(starts):
-        return starts, counts
-    order = np.argsort(starts, kind="stable")
-    starts, reach = starts[order], np.maximum.accumulate((starts + counts)[order])
-    first = np.flatnonzero(np.concatenate([[True], starts[1:] > reach[:-1]]))
-    return starts[first], reach[np.append(first[1:] - 1, len(reach) - 1)] - starts[first]
+    lists = [x[x & kind > 0] for x in lists]
+    return [(x >> 32, (x & 0xFFFFFFFF) >> 2) for x in lists]
 
 
 def removed(runs: tuple[np.ndarray, np.ndarray], length: int, size: int) -> np.ndarray:
@@ -158,25 +154,26 @@ def with_repeated_windows(docs: DataFrame, split: Splitter, length: int, gram: i
     counts as repeated only where an equal one starts earlier (by id, then
     position); without it every occurrence of a repeated window counts.
     """
-    docs = docs.select("id", "tag", "text")  # the same columns for both joins, so the texts are shuffled once
+    docs = docs.select("id", "tag", "text")  # the same columns for all joins, so the texts are shuffled once
     place = F.struct("id", "tag", "start")
-    packed = F.shiftleft(F.col("start"), 31).bitwiseOR(F.col("length"))
+    marks = F.when(F.col("full"), REPEATED).otherwise(0) + F.when(F.col("open"), OPEN).otherwise(0)
+    packed = F.shiftleft("start", 32) + F.shiftleft("length", 2) + marks
 
     bucket, context = Window.partitionBy("bucket"), Window.partitionBy("bucket", "context")
     first, last = F.min(place).over(context), F.max(place).over(context)
     first_gram, *longer = anchor_lengths(length, gram)
-    runs = docs.mapInArrow(_runs(split, length, first_gram, keep_first), _RUN)
-    for gram in [*longer, None]:
+    runs, found = docs.mapInArrow(_runs(split, length, first_gram, keep_first), _RUN), docs
+    names = [f"runs_{gram}" for gram in (first_gram, *longer)]
+    for name, gram in zip(names, [*longer, None]):
         judged = (runs.repartition("bucket")
                   .withColumn("full", F.col("sure") | (place != first if keep_first else first != last))
                   .withColumn("open", place == first)
                   .withColumn("open", F.col("open") & (F.min("context").over(bucket) != F.max("context").over(bucket)))
                   .where("full OR open"))
-        if gram is None:
-            break
-        by_doc = judged.groupBy("id", "tag").agg(F.collect_list(F.when(F.col("full"), packed)).alias("full"),
-                                                 F.collect_list(F.when(F.col("open"), packed)).alias("open"))
-        runs = docs.join(by_doc, ["id", "tag"], "left").mapInArrow(_refined(split, length, gram, keep_first), _RUN)
-    found = judged.groupBy("id", "tag").agg(F.collect_list(packed).alias("runs"))
-    return docs.join(found, ["id", "tag"], "left").select(
-        F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "text", "runs")
+        by_doc = judged.groupBy("id", "tag").agg(F.collect_list(packed).alias("runs"))
+        found = found.join(by_doc.withColumnRenamed("runs", name), ["id", "tag"], "left")
+        if gram:
+            runs = docs.join(by_doc, ["id", "tag"]).mapInArrow(_refined(split, length, gram, keep_first), _RUN)
+    none = F.array().cast("array<long>")
+    return found.select(F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "text",
+                        F.concat(*(F.coalesce(name, none) for name in names)).alias("runs"))

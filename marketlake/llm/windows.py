@@ -127,8 +127,10 @@ def anchored_runs(symbols: np.ndarray, ends: np.ndarray, length: int, gram: int)
     count = np.diff(np.append(first, len(starts)))
     begin, anchor = starts[first], owner[first]
     shape = ((anchor - begin) * 4096 + count).astype(np.uint64)
-    context = combine(combine(names[begin], names[begin + count - 1], 62), shape, 63)
-    return Runs(grams[anchor], context, begin, count)
+    bucket = grams[anchor]
+    # an anchor that fills its window already names all of it
+    context = bucket if gram == length else combine(combine(names[begin], names[begin + count - 1], 62), shape, 63)
+    return Runs(bucket, context, begin, count)
 
 
 def covered(starts: np.ndarray, counts: np.ndarray, length: int, size: int) -> np.ndarray:
