@@ -195,7 +195,7 @@ def _score(model: Model):
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id``, ``text`` and its ``score`` (0 to 1); null and empty texts are scored as empty."""
+    """``doc_id`` and ``score`` (0 to 1) of every document; null and empty texts are scored as empty."""
     rows = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text_"),
                        F.col("doc_id").cast("long").alias("doc_id"))
     return rows.mapInArrow(_score(model), "doc_id long, score double")
