@@ -1,11 +1,10 @@
 """Continuous filing ingest.
 
-Archives land as files.  A state table keyed by link URL holds, per link,
-its newest copy seen so far and that copy's record (null ticker when the
-copy has no usable member).  Each micro-batch computes records for the links
-its archives serve, merges them with the stored state of the touched years
-(newest ``(modification_time, path)`` wins) and replaces those year
-partitions.  Merging is idempotent, so replays and restarts change nothing.
+Archives land as files.  Each micro-batch appends one state row per link its
+archives serve: the newest copy in the batch and that copy's record (null
+ticker when the copy has no usable member).  Reading the state keeps, per link,
+the row of the newest copy.  Stored rows are never replaced, so a stop at any
+point loses none, and a replayed batch only adds equal rows.
 """
 
 from __future__ import annotations
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.operators.facts import METRICS
 from marketlake.plans.filings import all_share_links, corrupt_of, filing_records
-from marketlake.session import ensure_checkpoint_dir, scratch_path
-from marketlake.sources.sinks import append_new_rows, replace_partitions, stored_or_empty
+from marketlake.session import scratch_path
+from marketlake.sources.sinks import append_new_rows, clustered_for_write, stored_or_empty
 from marketlake.sources.tables import read_table
 from marketlake.streaming.runner import NO_AGE_LIMIT, landed_table, persisted, run_available
 
@@ -60,16 +59,9 @@ def _state_rows(records: DataFrame) -> DataFrame:
                           *[F.col(f"_src_{m}.value").alias(m) for m in METRICS])
 
 
-def merge_state(spark: SparkSession, batch_state: DataFrame, state_path: str) -> None:
-    """Keep, per link, the state row of the newest copy; rewrite touched years."""
-    stored = stored_or_empty(spark, state_path, batch_state.schema)
-    years = batch_state.select("year").distinct()
-    candidates = stored.join(years, "year", "left_semi").unionByName(batch_state)
-    cols = [c for c in batch_state.columns if c != "url"]
-    newest = F.max_by(F.struct(*cols), F.struct("modification_time", "path"))
-    merged = candidates.groupBy("url").agg(newest.alias("_s")).select("url", "_s.*")
-    ensure_checkpoint_dir(spark)
-    replace_partitions(merged.checkpoint(), state_path, ["year"])
+def append_state(batch_state: DataFrame, state_path: str) -> None:
+    """Add a batch's state rows to those stored before."""
+    clustered_for_write(batch_state, ["year"]).write.mode("append").partitionBy("year").parquet(state_path)
 
 
 def run_filing_ingest(spark: SparkSession, stream: DataFrame, links: DataFrame, tickers: DataFrame,
@@ -80,16 +72,19 @@ def run_filing_ingest(spark: SparkSession, stream: DataFrame, links: DataFrame,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         records = filing_records(share_links, batch, tickers, keep_empty=True)
-        merge_state(spark, _state_rows(records), state_path)
+        append_state(_state_rows(records), state_path)
         if rejects_path:
             append_new_rows(corrupt_of(batch), rejects_path, keys=["path"])
     run_available(stream, persisted(process), checkpoint)
 
 
 def stored_records(spark: SparkSession, state_path: str) -> DataFrame:
+    """The record of each link's newest copy, for links whose newest copy has one."""
     metrics = ", ".join(f"{m} double" for m in METRICS)
-    state = stored_or_empty(spark, state_path, f"path string, ticker string, {metrics}, year int, period_code string")
-    return state.filter(F.col("ticker").isNotNull()).select(*RECORD_COLUMNS)
+    state = stored_or_empty(spark, state_path, "url string, modification_time timestamp, path string, ticker string, "
+                                               f"{metrics}, year int, period_code string")
+    newest = F.max_by(F.struct(*RECORD_COLUMNS), F.struct("modification_time", "path"))
+    return state.groupBy("url").agg(newest.alias("_s")).select("_s.*").filter(F.col("ticker").isNotNull())
 
 
 def streaming_filing_ingest(spark: SparkSession, root: str) -> DataFrame:

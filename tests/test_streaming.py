@@ -6,6 +6,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from marketlake import schemas
@@ -116,6 +118,34 @@ def test_filing_stream_from_files(spark, data_root, tmp_dir):
     assert len(corrupt) == 1 and corrupt[0].endswith("broken_instance.zip")
 
 
+def test_filing_stream_stopped_between_state_write_and_commit(spark, sf0001, tmp_dir, monkeypatch):
+    archives = spark.read.parquet(f"{sf0001}/filing_archives.parquet")
+    links = spark.read.parquet(f"{sf0001}/filing_links.parquet")
+    tickers = spark.read.parquet(f"{sf0001}/tickers.parquet")
+    landing, state, ckpt = f"{tmp_dir}/archives", f"{tmp_dir}/state", f"{tmp_dir}/ckpt"
+    late = F.crc32("path") % 2 == 1
+
+    def run():
+        stream = filing_streams.archive_table_stream(spark, landing + "/*")
+        filing_streams.run_filing_ingest(spark, stream, links, tickers, state, ckpt)
+
+    _land(archives.where(~late), landing, "early")
+    run()
+    _land(archives.where(late), landing, "late")
+    append = filing_streams.append_state
+
+    def append_and_stop(*args):
+        append(*args)
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(filing_streams, "append_state", append_and_stop)
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    got, want = filing_streams.stored_records(spark, state), filings.financials_all_periods(spark, sf0001)
+    assert want.count() and _rows(got.select(*sorted(got.columns))) == _rows(want.select(*sorted(want.columns)))
+
+
 def test_newer_unusable_copy_replaces_record(spark, tmp_dir):
     import datetime as dt
     import io
