@@ -16,10 +16,18 @@ from marketlake.session import ensure_checkpoint_dir
 
 #: Sites from which on a line is boilerplate.
 MIN_SITES = 8
+#: White space around a line, which does not tell lines apart.
+AROUND = " \t\r\v\f"
 #: Estimates within this share of the threshold are counted exactly; some ten standard errors of a sketch.
 NEAR = 0.25
 
 
+def _name(line: Column) -> Column:
+    """What lines are compared by; null for blank ones."""
+    bare = F.btrim(line, F.lit(AROUND))
+    return F.when(bare != "", F.xxhash64(bare))
+
+
 def drop_boilerplate(docs: DataFrame, site: Column, min_sites: int = MIN_SITES) -> DataFrame:
     """Each document without the lines that at least ``min_sites`` sites have.
 
@@ -35,7 +43,7 @@ def drop_boilerplate(docs: DataFrame, site: Column, min_sites: int = MIN_SITES)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
                         F.xxhash64(site.cast("string")).alias("site"), site.isNotNull().alias("sited"))
     texts = texts.withColumns({"id": F.coalesce("doc_id", F.lit(NO_ID)), "tag": F.crc32("text")})
-    names = F.transform(F.split("text", "\n"), lambda x: F.when(F.trim(x) != "", F.xxhash64(F.btrim(x, F.lit(" \t\r\v\f")))))
+    names = F.transform(F.split("text", "\n"), _name)
     lines = texts.select("id", "tag", "site", "sited", F.explode(F.array_distinct(names)).alias("line")).where(
         F.col("line").isNotNull())
     sited = lines.where("sited")
@@ -48,8 +56,7 @@ def drop_boilerplate(docs: DataFrame, site: Column, min_sites: int = MIN_SITES)
              .where(F.col("exact") >= min_sites).select("line"))
     boilerplate = spread.where(F.col("sites") > min_sites + max(1, NEAR * min_sites)).select("line").union(exact)
     gone = lines.join(boilerplate, "line").groupBy("id", "tag").agg(F.collect_set("line").alias("gone"))
-    own = F.transform(F.split("text", "\n"), lambda x: F.struct(
-        x.alias("text"), F.when(F.trim(x) != "", F.xxhash64(F.btrim(x, F.lit(" \t\r\v\f")))).alias("line")))
+    own = F.transform(F.split("text", "\n"), lambda x: F.struct(x.alias("text"), _name(x).alias("line")))
     stay = F.filter(own, lambda x: x["line"].isNull() | ~F.array_contains("gone", x["line"]))
     kept = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(stay["text"], "\n"))
     n_lines = F.size(F.split("text", "\n"))

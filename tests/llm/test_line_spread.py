@@ -31,5 +31,12 @@ def test_equals_brute_force(spark):
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, brute_force(rows, 12)))
 
 
+def test_blank_lines_of_many_sites_stay(spark):
+    rows = [(i, f"own {i}\r\n\r\n\t\n \t\r\nshared\r\nend {i}\r", "en", f"site{i}", 1) for i in range(12)]
+    got = drop_boilerplate(made_up.table(spark, rows), F.col("source")).collect()
+    assert sorted(map(tuple, got)) == sorted(brute_force(rows, 8))
+    assert {(r.n_lines, r.n_removed) for r in got} == {(6, 1)}
+
+
 def test_empty_table(spark):
     assert drop_boilerplate(made_up.table(spark, []), F.col("source")).collect() == []
