@@ -35,7 +35,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by near copies."""
-    return _only(docs, near_dedup.link_near_copies(docs).where("kept"))
+    return _only(docs, near_dedup.link_near_copies(docs).where("first"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

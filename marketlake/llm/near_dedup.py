@@ -125,7 +125,9 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``
     (the smallest ``doc_id`` reachable over links, null first), ``kept``
-    (``doc_id`` is that one), and ``id`` and ``tag``, which identify the row in
+    (``doc_id`` is that one), ``first`` (the row has the smallest ``id`` and
+    ``tag`` of its group, so one document of each group has it, also where ids
+    are missing or repeated), and ``id`` and ``tag``, which identify the row in
     ``documents.keyed``.  Null and empty texts, and those without words, are
     linked with nothing; other columns are ignored.
     """
@@ -166,14 +168,15 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     more = confirmed(_reachable_pairs(unsure.join(text, "node").select("node", "component", "text")))
     found = connected(links.union(more))
 
-    grouped = nodes.join(found, "node", "left").select("print", "print2", "id", component)
-    smallest = grouped.groupBy("component").agg(F.min("id").alias("least"))
+    grouped = nodes.join(found, "node", "left").select("print", "print2", "id", "tag", component)
+    smallest = grouped.groupBy("component").agg(F.min(F.struct("id", "tag")).alias("least"))
     grouped = grouped.join(smallest, "component").select("print", "print2", "least")
-    least = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("id"))
+    own = F.struct("id", "tag")
+    least = F.when(F.col("size") > 0, F.col("least")).otherwise(own)
     return (signed.drop("bands").join(grouped, ["print", "print2"], "left").withColumn("least", least).select(
         "doc_id", F.col("size").alias("n_shingles"),
-        F.when(F.col("least") != NO_ID, F.col("least")).alias("component_id"),
-        (F.col("least") == F.col("id")).alias("kept"), "id", "tag"))
+        F.when(F.col("least.id") != NO_ID, F.col("least.id")).alias("component_id"),
+        (F.col("least.id") == F.col("id")).alias("kept"), (F.col("least") == own).alias("first"), "id", "tag"))
 
 
 def _reachable_pairs(texts: DataFrame) -> DataFrame:
@@ -205,4 +208,4 @@ def _reachable_pairs(texts: DataFrame) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document its shingle count and the group of near copies it belongs to."""
-    return link_near_copies(table(spark, folder, "documents")).drop("id", "tag")
+    return link_near_copies(table(spark, folder, "documents")).drop("first", "id", "tag")

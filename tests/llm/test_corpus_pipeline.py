@@ -34,6 +34,14 @@ def test_filters_return_input_rows_with_their_columns(spark, name):
         assert len(rows) == len(set(before))
 
 
+def test_one_near_copy_stays_without_usable_ids(spark):
+    text = " ".join(f"word{i}" for i in range(100))
+    rows = [(doc_id, f"{text} {group} {i}", "en", "s", 1) for doc_id, group in ((None, "a"), (7, "b")) for i in range(4)]
+    rows = [(r[0], r[1] if r[0] is None else r[1][::-1], *r[2:]) for r in rows]
+    kept = FILTERS["near dedup"](spark, made_up.table(spark, rows), FOLDER).collect()
+    assert sorted(map(repr, (r.doc_id for r in kept))) == ["7", "None"]
+
+
 @needs_vocabulary
 def test_encoding_returns_every_document(spark):
     rows = made_up.documents(3, 30)

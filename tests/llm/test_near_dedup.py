@@ -52,7 +52,7 @@ def altered_copies(seed, n):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_equals_brute_force(spark, seed):
     rows = made_up.documents(seed) + altered_copies(seed, 150)
-    got = link_near_copies(made_up.table(spark, rows)).drop("id", "tag").collect()
+    got = link_near_copies(made_up.table(spark, rows)).drop("first", "id", "tag").collect()
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, brute_force(rows)))
 
 
