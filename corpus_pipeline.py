@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import bpe, decontamination, exact_dedup, near_dedup, quality
-from marketlake.llm.documents import NO_ID, table
+from marketlake.llm.documents import NO_ID, table, text_tag
 from marketlake.session import scratch_path
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``kept`` names by id and tag; of rows landed twice, one."""
     key = {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
-           "_tag": F.crc32(F.coalesce(F.col("text").cast("string"), F.lit("")))}
+           "_tag": text_tag(F.coalesce(F.col("text").cast("string"), F.lit("")))}
     kept = kept.select(F.col("id").alias("_id"), F.col("tag").alias("_tag"))
     return docs.withColumns(key).join(kept, list(key), "left_semi").dropDuplicates(list(key)).select(*docs.columns)
 

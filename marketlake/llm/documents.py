@@ -17,6 +17,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def text_tag(text: Column) -> Column:
+    """A checksum of 63 bits: of billions of texts hardly two share it."""
+    return F.shiftleft(F.crc32(text), 31).bitwiseOR(F.xxhash64(text).bitwiseAND(F.lit(2**31 - 1)))
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and a key that also separates documents sharing an id.
 
@@ -26,7 +31,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).select(
-        "doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.crc32("text").alias("tag"), "text")
+        "doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), text_tag(F.col("text")).alias("tag"), "text")
 
 
 def sha256_hex(text: Column) -> Column:

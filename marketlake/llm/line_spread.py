@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.documents import NO_ID, sha256_hex, table
+from marketlake.llm.documents import NO_ID, sha256_hex, table, text_tag
 from marketlake.session import ensure_checkpoint_dir
 
 #: Sites from which on a line is boilerplate.
@@ -42,7 +42,7 @@ def drop_boilerplate(docs: DataFrame, site: Column, min_sites: int = MIN_SITES)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
                         F.xxhash64(site.cast("string")).alias("site"), site.isNotNull().alias("sited"))
-    texts = texts.withColumns({"id": F.coalesce("doc_id", F.lit(NO_ID)), "tag": F.crc32("text")})
+    texts = texts.withColumns({"id": F.coalesce("doc_id", F.lit(NO_ID)), "tag": text_tag(F.col("text"))})
     names = F.transform(F.split("text", "\n"), _name)
     lines = texts.select("id", "tag", "site", "sited", F.explode(F.array_distinct(names)).alias("line")).where(
         F.col("line").isNotNull())

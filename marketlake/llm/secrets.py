@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.documents import NO_ID, table
+from marketlake.llm.documents import NO_ID, table, text_tag
 from marketlake.session import ensure_checkpoint_dir
 
 #: Kind, pattern, group that holds the secret, and the length it needs; kinds in the order they are listed.
@@ -62,7 +62,7 @@ def find_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFram
     found = F.concat(*(F.coalesce(_matches(F.col("text"), i, pattern, group), F.array())
                        for i, (_, pattern, group, _) in enumerate(kinds)))
     # documents are told apart by id and text; a row landed twice has the same findings
-    place = [F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.crc32("text").alias("tag")]
+    place = [F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), text_tag(F.col("text")).alias("tag")]
     before = Window.partitionBy("id", "tag", "kind").orderBy("at")
     spans = (rows.select(*place, "from.*", F.inline(found)).distinct()
              .withColumn("end", F.sum(F.col("gap") + F.col("size")).over(before))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 
 import pytest
 
@@ -42,6 +43,14 @@ def test_one_near_copy_stays_without_usable_ids(spark):
     assert sorted(map(repr, (r.doc_id for r in kept))) == ["7", "None"]
 
 
+@pytest.mark.parametrize("name", ["exact dedup", "near dedup", "benchmark decontamination"])
+def test_texts_of_equal_crc32_are_different_documents(spark, name):
+    texts = ["plumless", "buckeroo"]
+    assert len({zlib.crc32(t.encode()) for t in texts}) == 1
+    docs = made_up.table(spark, [(None, t, "en", "s", 8) for t in texts])
+    assert sorted(r.text for r in FILTERS[name](spark, docs, FOLDER).collect()) == sorted(texts)
+
+
 @needs_vocabulary
 def test_encoding_returns_every_document(spark):
     rows = made_up.documents(3, 30)
