@@ -61,9 +61,9 @@ def find_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFram
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), key.alias("from"))
     found = F.concat(*(F.coalesce(_matches(F.col("text"), i, pattern, group), F.array())
                        for i, (_, pattern, group, _) in enumerate(kinds)))
-    # documents are told apart by id and text; a row landed twice has the same findings
+    # documents are told apart by id and text; equal ones of several places have their findings once for each
     place = [F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), text_tag(F.col("text")).alias("tag")]
-    before = Window.partitionBy("id", "tag", "kind").orderBy("at")
+    before = Window.partitionBy("id", "tag", "repository", "owner", "kind").orderBy("at")
     spans = (rows.select(*place, "from.*", F.inline(found)).distinct()
              .withColumn("end", F.sum(F.col("gap") + F.col("size")).over(before))
              .where(F.length("secret") >= F.get(least, F.col("kind")))
