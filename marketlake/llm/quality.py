@@ -164,14 +164,16 @@ def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values = features(batch.column("text"))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("label"), pa.array(list(values), pa.list_(pa.float64()))], names=["label", "features"])
+            [*(batch.column(x) for x in ("doc_id", "label")), pa.array(list(values), pa.list_(pa.float64()))],
+            names=["doc_id", "label", "features"])
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     """Fit the model on at most ``rows`` labelled documents outside the held-out quarter.
 
     ``labels`` has ``doc_id`` and ``quality``; null labels are left out and
-    repeated ones averaged.  Only the text of a document makes its features.
+    repeated ones averaged.  Only the text of a document makes its features; of
+    documents that share an id the one with the smallest features counts.
     """
     sample = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("double").alias("label"))
               .where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -179,8 +181,10 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     found = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text)
-             .join(F.broadcast(sample), "doc_id").select("label", "text")  # at most ``rows`` rows
-             .mapInArrow(_featured, "label double, features array<double>").toArrow())
+             .join(F.broadcast(sample), "doc_id").select("doc_id", "label", "text")
+             .mapInArrow(_featured, "doc_id long, label double, features array<double>")
+             .groupBy("doc_id").agg(F.min("label").alias("label"), F.min("features").alias("features"))
+             .toArrow().sort_by("doc_id"))  # at most ``rows`` rows
     values = found["features"].combine_chunks()
     return fit(values.flatten().to_numpy().reshape(-1, len(FEATURES)), found["label"].to_numpy())
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 import numpy as np
 
 import made_up
+from marketlake.llm import quality
 from marketlake.llm.documents import table
 from marketlake.llm.quality import FEATURES, fit, keep_good, score_texts, scored_documents, train
 
@@ -42,6 +43,14 @@ def test_odd_rows(spark):
     assert score_texts(docs.limit(0), model).collect() == []
 
 
+def test_one_document_for_each_label(spark, monkeypatch):
+    monkeypatch.setattr(quality, "fit", lambda values, labels: (len(values), len(labels)))
+    docs = made_up.table(spark, [(i % 3, f"text {i}", "en", "s", 1) for i in range(90)])
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 1)], "doc_id long, quality int")
+    n, used = quality.train(docs, labels)
+    assert n == used == labels.where(~quality.held_out(labels["doc_id"])).count() > 0
+
+
 def test_without_labels(spark):
     docs = made_up.table(spark, made_up.documents())
     model = train(docs, spark.createDataFrame([], "doc_id long, quality int"))
