@@ -1,11 +1,9 @@
 """Remove byte strings that already occurred earlier in the corpus.
 
-The corpus is treated as a suffix array would treat it - every byte position is
-a suffix - and positions are sorted by bucket-pointer refinement: suffixes first
-share a bucket by their leading q-gram, and buckets are then refined by sorting
-on the bucket names of later offsets, names that are reused to name strings of
-twice the length.  Refinement stops at the length asked for, since longer
-matches need no order among themselves.
+Byte positions are not sorted one by one.  Neighbouring windows of the length
+asked for form a run, which goes to a bucket by the smallest hash among its
+q-grams.  Runs of a bucket are compared by a hash of all their bytes; where they
+differ, the text is hashed again with longer q-grams and cut into shorter runs.
 """
 
 from __future__ import annotations
