@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_matches_sql
+from landing import assert_matches_sql
 from marketlake.plans import analytics, analytics_sql, filings, prices
 
 

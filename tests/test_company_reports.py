@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import write_rows
+from landing import write_rows
 from marketlake import schemas
 from marketlake.functions.dates import listing_date
 from marketlake.operators.facts import METRICS
@@ -24,16 +24,16 @@ def bar(ticker, day, volume, **values):
 
 def test_refetch_runs(spark, tmp_dir):
     # Made-up companies and bars.
-    listed = {"QXDI": (2000, 1, 1), "QXLI": (2024, 1, 4), "QYBA": (2000, 1, 1), "QYDA": (2024, 1, 8)}
+    listed = {"FULL": (2000, 1, 1), "LATE": (2024, 1, 4), "GONE": (2000, 1, 1), "NONE": (2024, 1, 8)}
     write_rows(spark, tmp_dir, "tickers", schemas.TICKERS, [
-        {"ticker": t, "priority": i, "company_name": t, "sector": "s", "listed_on": dt.date(*d), "is_active": t != "QYBA"}
+        {"ticker": t, "priority": i, "company_name": t, "sector": "s", "listed_on": dt.date(*d), "is_active": t != "GONE"}
         for i, (t, d) in enumerate(listed.items())])
-    bars = [bar("QXDI.JK", 2, 5), bar("QXDI.JK", 5, None), bar("QXDI.JK", 8, 5), bar("QXLI.JK", 8, 5),
-            *(bar("QYBA.JK", day, 5) for day in (2, 3, 4, 5)), bar("QYBA.JK", 6, 0)]
+    bars = [bar("FULL.JK", 2, 5), bar("FULL.JK", 5, None), bar("FULL.JK", 8, 5), bar("LATE.JK", 8, 5),
+            *(bar("GONE.JK", day, 5) for day in (2, 3, 4, 5)), bar("GONE.JK", 6, 0)]
     write_rows(spark, tmp_dir, "quotes", schemas.QUOTES, [*bars, bars[0]])
     got = sorted((r.ticker, r.first_date.day, r.last_date.day, r.missed_dates)
                  for r in company_reports.quote_refetch_list(spark, tmp_dir).collect())
-    assert got == [("QXDI.JK", 3, 4, 2), ("QXLI.JK", 4, 5, 2), ("QYDA.JK", 8, 8, 1)]
+    assert got == [("FULL.JK", 3, 4, 2), ("LATE.JK", 4, 5, 2), ("NONE.JK", 8, 8, 1)]
 
 
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
@@ -61,16 +61,16 @@ def test_price_trends_follow_daily_bars(spark, request, folder):
 
 def test_growth_against_the_year_before(spark, sf001):
     # Made-up records: company, year, period, net profit, cash.
-    rows = [("QXLI", 2021, "audit", -4.0, 0.0), ("QXLI", 2022, "audit", -1.0, 3.0), ("QXLI", 2023, "audit", None, 6.0),
-            ("QXLI", 2022, "tw1", 5.0, None), ("QXLI", 2024, "tw1", 9.0, None), ("QYBA", 2023, "audit", 2.0, None)]
+    rows = [("LATE", 2021, "audit", -4.0, 0.0), ("LATE", 2022, "audit", -1.0, 3.0), ("LATE", 2023, "audit", None, 6.0),
+            ("LATE", 2022, "tw1", 5.0, None), ("LATE", 2024, "tw1", 9.0, None), ("GONE", 2023, "audit", 2.0, None)]
     others = [f"CAST(NULL AS DOUBLE) AS {m}" for m in METRICS if m not in ("net_profit", "cash")]
     records = spark.createDataFrame(rows, "ticker string, year int, period_code string, net_profit double, cash double")
     got = {tuple(r)[:4]: tuple(r)[4:] for r in company_reports.growth_of(records.selectExpr("*", *others)).collect()}
     assert got == {
-        ("QXLI", 2021, "audit", "net_profit"): (-4.0, None, None), ("QXLI", 2021, "audit", "cash"): (0.0, None, None),
-        ("QXLI", 2022, "audit", "net_profit"): (-1.0, -4.0, 0.75), ("QXLI", 2022, "audit", "cash"): (3.0, 0.0, None),
-        ("QXLI", 2023, "audit", "cash"): (6.0, 3.0, 1.0), ("QXLI", 2022, "tw1", "net_profit"): (5.0, None, None),
-        ("QXLI", 2024, "tw1", "net_profit"): (9.0, None, None), ("QYBA", 2023, "audit", "net_profit"): (2.0, None, None)}
+        ("LATE", 2021, "audit", "net_profit"): (-4.0, None, None), ("LATE", 2021, "audit", "cash"): (0.0, None, None),
+        ("LATE", 2022, "audit", "net_profit"): (-1.0, -4.0, 0.75), ("LATE", 2022, "audit", "cash"): (3.0, 0.0, None),
+        ("LATE", 2023, "audit", "cash"): (6.0, 3.0, 1.0), ("LATE", 2022, "tw1", "net_profit"): (5.0, None, None),
+        ("LATE", 2024, "tw1", "net_profit"): (9.0, None, None), ("GONE", 2023, "audit", "net_profit"): (2.0, None, None)}
     values = company_reports.financial_growth(spark, sf001).count()
     assert values == sum(r[m] is not None for r in filings.latest_financials(spark, sf001).collect() for m in METRICS)
 

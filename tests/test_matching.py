@@ -21,20 +21,20 @@ def _tickers(spark, codes):
 @pytest.mark.parametrize("more", [0, 2_500])
 def test_first_code_in_universe_order(spark, more):
     # Made-up codes and identifiers for the test.
-    codes = ["QALI", "QBBA", "QB", "XYZW", "QBBAX", *(f"N{i:05d}" for i in range(more))]
-    texts = ["QBBA_QALI", "XQBBAX", "ZZZ", "", None, "QB", "QBBAXYZW", "qali"]
+    codes = ["LAMP", "CART", "CA", "XYZW", "CARTX", *(f"N{i:05d}" for i in range(more))]
+    texts = ["CART_LAMP", "XCARTX", "ZZZ", "", None, "CA", "CARTXYZW", "lamp"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "k int, t string")
     found = with_first_code(df, F.col("t"), "code", _tickers(spark, codes))
     assert {r.k: r.code for r in found.collect()} == {
-        0: "QALI", 1: "QBBA", 2: None, 3: None, 4: None, 5: "QB", 6: "QBBA", 7: None}
+        0: "LAMP", 1: "CART", 2: None, 3: None, 4: None, 5: "CA", 6: "CART", 7: None}
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_mentions_with_boundaries_and_odd_codes(spark):
     # Made-up news titles and codes for the test.
-    t = _tickers(spark, ["AALI", "ABBA", "AB-C"])
-    titles = [("u1", "AALI: laba naik"), ("u2", "PT X Tbk (ABBA) dan AALI"), ("u3", "XAALI tidak"),
-              ("u4", "AALI2 bukan"), ("u5", "saham AB-C naik"), ("u6", "XAB-C bukan"), ("u7", None), ("u8", "")]
+    t = _tickers(spark, ["MILL", "DOCK", "TO-Y"])
+    titles = [("u1", "MILL: laba naik"), ("u2", "PT X Tbk (DOCK) dan MILL"), ("u3", "XMILL tidak"),
+              ("u4", "MILL2 bukan"), ("u5", "saham TO-Y naik"), ("u6", "XTO-Y bukan"), ("u7", None), ("u8", "")]
     df = spark.createDataFrame(titles, "url string, title string")
     got = sorted((r.url, r.mentioned) for r in mentions(df, "title", t).collect())
-    assert got == [("u1", "AALI"), ("u2", "AALI"), ("u2", "ABBA"), ("u5", "AB-C")]
+    assert got == [("u1", "MILL"), ("u2", "MILL"), ("u2", "DOCK"), ("u5", "TO-Y")]

@@ -11,7 +11,7 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql
+from landing import assert_matches_sql
 from marketlake import schemas
 from marketlake.functions.dates import article_date
 from marketlake.functions.text import summary_max_len, summary_min_len, word_count

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql
+from landing import assert_matches_sql
 from marketlake import schemas
 from marketlake.functions.dates import local_date, previous_month, previous_year
 from marketlake.plans import prices, prices_sql
@@ -24,24 +24,24 @@ def _ts(y, m, d, h):
 # Jakarta-vs-UTC month boundary, a refetch with a new seq, a landed copy,
 # null open and null volume.
 FIXTURE_QUOTES = [
-    ("AALI.JK", _ts(2023, 12, 27, 17), 90.0, 95.0, 88.0, 94.0, 50, 0.0, 0.0, 1, _ts(2023, 12, 28, 1)),
-    ("AALI.JK", _ts(2024, 1, 30, 17), 105.0, 120.0, 101.0, 118.0, 200, 0.0, 0.0, 2, _ts(2024, 1, 31, 1)),
-    ("AALI.JK", _ts(2024, 1, 1, 17), 100.0, 110.0, 95.0, 105.0, 100, 0.0, 0.0, 3, _ts(2024, 1, 2, 1)),
-    ("AALI.JK", _ts(2024, 1, 31, 17), 118.0, 119.0, 111.0, 112.0, 300, 0.0, 0.0, 4, _ts(2024, 2, 1, 1)),
-    ("AALI.JK", _ts(2024, 1, 31, 17), 118.0, 119.0, 111.0, 112.0, 300, 0.0, 0.0, 5, _ts(2024, 2, 1, 2)),
-    ("AALI.JK", _ts(2024, 1, 31, 17), 118.0, 119.0, 111.0, 112.0, 300, 0.0, 0.0, 5, _ts(2024, 2, 1, 2)),
-    ("ABBA.JK", _ts(2024, 1, 1, 17), None, 12.0, 9.0, 11.0, 10, 0.0, 0.0, 6, _ts(2024, 1, 2, 1)),
-    ("ABBA.JK", _ts(2024, 1, 30, 17), 11.0, 13.0, 10.0, 12.0, None, 0.0, 0.0, 7, _ts(2024, 1, 31, 1)),
+    ("MILL.JK", _ts(2023, 12, 27, 17), 90.0, 95.0, 88.0, 94.0, 50, 0.0, 0.0, 1, _ts(2023, 12, 28, 1)),
+    ("MILL.JK", _ts(2024, 1, 30, 17), 105.0, 120.0, 101.0, 118.0, 200, 0.0, 0.0, 2, _ts(2024, 1, 31, 1)),
+    ("MILL.JK", _ts(2024, 1, 1, 17), 100.0, 110.0, 95.0, 105.0, 100, 0.0, 0.0, 3, _ts(2024, 1, 2, 1)),
+    ("MILL.JK", _ts(2024, 1, 31, 17), 118.0, 119.0, 111.0, 112.0, 300, 0.0, 0.0, 4, _ts(2024, 2, 1, 1)),
+    ("MILL.JK", _ts(2024, 1, 31, 17), 118.0, 119.0, 111.0, 112.0, 300, 0.0, 0.0, 5, _ts(2024, 2, 1, 2)),
+    ("MILL.JK", _ts(2024, 1, 31, 17), 118.0, 119.0, 111.0, 112.0, 300, 0.0, 0.0, 5, _ts(2024, 2, 1, 2)),
+    ("DOCK.JK", _ts(2024, 1, 1, 17), None, 12.0, 9.0, 11.0, 10, 0.0, 0.0, 6, _ts(2024, 1, 2, 1)),
+    ("DOCK.JK", _ts(2024, 1, 30, 17), 11.0, 13.0, 10.0, 12.0, None, 0.0, 0.0, 7, _ts(2024, 1, 31, 1)),
     ("GONE.JK", _ts(2024, 1, 31, 17), 1.0, 1.0, 1.0, 1.0, 1, 0.0, 0.0, 8, _ts(2024, 2, 1, 1)),
-    ("ABBA.JK", _ts(2024, 1, 2, 3), 12.0, float("nan"), 9.5, 11.5, 5, float("nan"), 0.0, 9, _ts(2024, 1, 2, 4)),
+    ("DOCK.JK", _ts(2024, 1, 2, 3), 12.0, float("nan"), 9.5, 11.5, 5, float("nan"), 0.0, 9, _ts(2024, 1, 2, 4)),
 ]
 
 
 @pytest.fixture
 def fixture_root(spark, tmp_dir):
     spark.createDataFrame(FIXTURE_QUOTES, schemas.QUOTES).write.parquet(f"{tmp_dir}/quotes.parquet")
-    tickers = [("AALI", 1, "PT A Tbk", "Energi", dt.date(2000, 1, 1), True),
-               ("ABBA", 2, "PT B Tbk", "Energi", dt.date(2000, 1, 1), True)]
+    tickers = [("MILL", 1, "PT A Tbk", "Energi", dt.date(2000, 1, 1), True),
+               ("DOCK", 2, "PT B Tbk", "Energi", dt.date(2000, 1, 1), True)]
     spark.createDataFrame(tickers, schemas.TICKERS).write.parquet(f"{tmp_dir}/tickers.parquet")
     return tmp_dir
 
@@ -53,23 +53,23 @@ def _rows(df, *cols):
 def test_latest_day_bars(spark, fixture_root):
     bars = prices.daily_bars(spark, fixture_root)
     assert _rows(bars, "ticker", "date", "open", "high", "low", "close", "volume") == [
-        ("AALI.JK", dt.date(2024, 2, 1), 118.0, 119.0, 111.0, 112.0, 600)]
+        ("MILL.JK", dt.date(2024, 2, 1), 118.0, 119.0, 111.0, 112.0, 600)]
 
 
 def test_monthly_bars_in_jakarta_time(spark, fixture_root):
     bars = prices.monthly_bars(spark, fixture_root, as_of="2024-02-01T00:00:00")
     assert _rows(bars, "ticker", "year", "month", "open", "high", "low", "close", "volume") == [
-        ("AALI.JK", 2024, 1, 100.0, 120.0, 95.0, 118.0, 300),
-        ("ABBA.JK", 2024, 1, None, 13.0, 9.0, 12.0, 15),
+        ("MILL.JK", 2024, 1, 100.0, 120.0, 95.0, 118.0, 300),
+        ("DOCK.JK", 2024, 1, None, 13.0, 9.0, 12.0, 15),
     ]
 
 
 def test_yearly_bars(spark, fixture_root):
     before = prices.yearly_bars(spark, fixture_root, as_of="2024-02-01T00:00:00")
-    assert _rows(before, "ticker", "year", "open", "close", "volume") == [("AALI.JK", 2023, 90.0, 94.0, 50)]
+    assert _rows(before, "ticker", "year", "open", "close", "volume") == [("MILL.JK", 2023, 90.0, 94.0, 50)]
     after = prices.yearly_bars(spark, fixture_root, as_of="2025-01-01T00:00:00")
     assert _rows(after, "ticker", "open", "high", "low", "close", "volume") == [
-        ("AALI.JK", 100.0, 120.0, 95.0, 112.0, 900), ("ABBA.JK", None, 13.0, 9.0, 12.0, 15)]
+        ("MILL.JK", 100.0, 120.0, 95.0, 112.0, 900), ("DOCK.JK", None, 13.0, 9.0, 12.0, 15)]
 
 
 def test_universe_rows_drop_copies_nan_and_unknown(spark, fixture_root):
@@ -86,12 +86,12 @@ def test_rejects(spark, fixture_root):
 
 
 def test_reject_reason_order(spark):
-    rows = [("AALI.JK", _ts(2024, 1, 1, 1), 1.0, 1.0, 2.0, None, 1, 0.0, 0.0, 1, _ts(2024, 1, 1, 2)),
-            ("AALI.JK", _ts(2024, 1, 1, 1), 1.0, 1.0, 2.0, 1.5, 1, 0.0, 0.0, 2, _ts(2024, 1, 1, 2)),
-            ("AALI.JK", _ts(2024, 1, 1, 1), 0.0, float("nan"), 2.0, 1.5, 0, 0.0, 0.0, 3, _ts(2024, 1, 1, 2)),
-            ("AALI.JK", _ts(2024, 1, 1, 1), None, 3.0, 2.0, 2.5, None, 0.0, 0.0, 4, _ts(2024, 1, 1, 2))]
+    rows = [("MILL.JK", _ts(2024, 1, 1, 1), 1.0, 1.0, 2.0, None, 1, 0.0, 0.0, 1, _ts(2024, 1, 1, 2)),
+            ("MILL.JK", _ts(2024, 1, 1, 1), 1.0, 1.0, 2.0, 1.5, 1, 0.0, 0.0, 2, _ts(2024, 1, 1, 2)),
+            ("MILL.JK", _ts(2024, 1, 1, 1), 0.0, float("nan"), 2.0, 1.5, 0, 0.0, 0.0, 3, _ts(2024, 1, 1, 2)),
+            ("MILL.JK", _ts(2024, 1, 1, 1), None, 3.0, 2.0, 2.5, None, 0.0, 0.0, 4, _ts(2024, 1, 1, 2))]
     q = spark.createDataFrame(rows, schemas.QUOTES)
-    t = spark.createDataFrame([("AALI", 1, "x", "y", dt.date(2000, 1, 1), True)], schemas.TICKERS)
+    t = spark.createDataFrame([("MILL", 1, "x", "y", dt.date(2000, 1, 1), True)], schemas.TICKERS)
     good, rej = split_rejects(q, t)
     assert _rows(rej, "seq", "reason") == [(1, "missing_close"), (2, "inverted_range"), (3, "nonpositive_price")]
     assert [r.seq for r in good.collect()] == [4]

@@ -158,14 +158,14 @@ def test_newer_unusable_copy_replaces_record(spark, tmp_dir):
         return buf.getvalue()
 
     # Made-up filing archives and link for the test.
-    good = ('<xbrl xmlns:idx-cor="urn:x"><context id="c"><entity><identifier>AALI</identifier></entity></context>'
+    good = ('<xbrl xmlns:idx-cor="urn:x"><context id="c"><entity><identifier>MILL</identifier></entity></context>'
             '<idx-cor:Assets contextRef="CurrentYearInstant">5</idx-cor:Assets></xbrl>')
     utc = dt.timezone.utc
     t0 = dt.datetime(2025, 1, 1, tzinfo=utc)
     links = spark.createDataFrame(
         [("https://filings.example/static/reports/2024/audit/f1_instance.zip", 2024, "audit", "Saham", 1, 0, t0)],
         schemas.FILING_LINKS)
-    tickers = spark.createDataFrame([("AALI", 1, "PT A Tbk", "Energi", dt.date(2000, 1, 1), True)], schemas.TICKERS)
+    tickers = spark.createDataFrame([("MILL", 1, "PT A Tbk", "Energi", dt.date(2000, 1, 1), True)], schemas.TICKERS)
     landing = f"{tmp_dir}/archives"
     rows = [("/landing/f1_instance.zip", t0, 0, zip_of(good)),
             ("/landing/f1_instance (1).zip", t0 + dt.timedelta(days=1), 0, zip_of("<xbrl><broken></xbrl>"))]
