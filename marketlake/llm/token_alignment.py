@@ -16,8 +16,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ from marketlake.session import scratch_path
 #: Id pairs whose counts every task receives: some 40 MB.
 COMMON_PAIRS = 1 << 20
 #: Windows whose alignment a task remembers.
-KNOWN_WINDOWS = 100_000
+KNOWN_WINDOWS = 200_000
 #: Characters that are encoded and aligned at a time.
 BATCH_CHARS = 1 << 19
 
@@ -88,102 +88,125 @@ class Aligner:
         self.a, self.b = ByteLevel(byte_level), Pieces(pieces)
         self.size_a, self.spaced_a = _marks(self.a.bytes)
         self.size_b, self.spaced_b = _marks(self.b.bytes)
+        # ids as they are written inside a group, at the end of its first half, of itself, and of the window
+        self.written = [f"{i}{end}" for end in (",", "|", ";", "\n") for i in range(max(len(self.size_a), len(self.size_b)))]
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[tuple, int] = {}
+        self.known: dict[bytes, int] = {}
         self.groups: list[str] = []
-        self.pairs: list[int] = []
-        self.times: list[int] = []
-        self.counts: list[tuple[int, int, int]] = []  # groups, links and id pairs of each window
-
-    def learn(self, window: tuple) -> int:
-        """Align one window: cut it wherever tokens of both sides end together."""
-        left, right = window
-        ends_a, ends_b = (np.cumsum(size[list(ids)]) for size, ids in ((self.size_a, left), (self.size_b, right)))
-        _, cuts_a, cuts_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        groups, links, linked, i, j = [], 0, Counter(), 0, 0
-        for x, y in zip((cuts_a + 1).tolist(), (cuts_b + 1).tolist()):
-            one, two = left[i:x], right[j:y]
-            groups.append(f"{','.join(map(str, one))}|{','.join(map(str, two))}")
-            links += len(one) * len(two)
-            if len(one) == len(two) == 1:
-                linked[one[0] << 32 | two[0]] += 1
-            else:
-                two = Counter(two).items()
-                for a, m in Counter(one).items():
-                    for b, n in two:
-                        linked[a << 32 | b] += m * n
-            i, j = x, y
-        self.groups.append(";".join(groups))
-        self.pairs += linked.keys()
-        self.times += linked.values()
-        self.counts.append((len(groups), links, len(linked)))
-        self.known[window] = place = len(self.groups) - 1
-        return place
+        self.counts = np.zeros((0, 3), dtype=np.int64)  # groups, links and id pairs of each window
+        self.pairs = self.times = np.zeros(0, dtype=np.int64)
+
+    def learn(self, a: np.ndarray, b: np.ndarray, last: np.ndarray) -> None:
+        """Align new windows, which lie end to end: cut them wherever tokens of both sides end together.
+
+        ``last`` marks the final token of each window's second side.
+        """
+        _, end_a, end_b = np.intersect1d(np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b]), assume_unique=True,
+                                         return_indices=True)
+        n_a, n_b = np.diff(end_a, prepend=-1), np.diff(end_b, prepend=-1)
+        # write each group's ids, first side first
+        kinds, step = np.zeros(len(a) + len(b), dtype=np.int64), len(self.written) // 4
+        starts = np.cumsum(n_a + n_b) - n_a - n_b
+        place_a = np.arange(len(a)) + np.repeat(starts - np.cumsum(n_a) + n_a, n_a)
+        place_b = np.arange(len(b)) + np.repeat(starts + n_a - np.cumsum(n_b) + n_b, n_b)
+        kinds[place_a], kinds[place_b] = a, b
+        kinds[place_a[end_a]] += step
+        kinds[place_b[end_b]] += 2 * step
+        kinds[place_b[last]] += step
+        self.groups += "".join(map(self.written.__getitem__, kinds.tolist())).split("\n")[:-1]
+        # every token of a group's first side with every one of its second
+        size = n_a * n_b
+        group = np.repeat(np.arange(len(size)), size)
+        inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        pairs = (a[(end_a - n_a + 1)[group] + inside // n_b[group]] << 32) | b[(end_b - n_b + 1)[group] + inside % n_b[group]]
+        window = np.searchsorted(np.flatnonzero(last), end_b)
+        order, first, times = _tallied(pairs, window[group])
+        pairs, window_of = pairs[order][first], window[group][order][first]
+        n = int(last.sum())
+        counts = np.stack([np.bincount(window, minlength=n), np.bincount(window, size, minlength=n).astype(np.int64),
+                           np.bincount(window_of, minlength=n)], axis=1)
+        self.counts = np.concatenate([self.counts, counts])
+        self.pairs, self.times = np.append(self.pairs, pairs), np.append(self.times, times)
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Token ids on both sides; none for texts that the tokens don't spell out exactly."""
-        left, right = [self.a.encode(" " + text) if text else [] for text in texts], self.b.encode(texts)
-        for i, text in enumerate(texts):
-            want = b" " + text.encode()
-            if not text or any(b"".join(map(side.bytes.__getitem__, ids)) != want
-                               for side, ids in ((self.a, left[i]), (self.b, right[i]))):
-                left[i], right[i] = [], []
-        return left, right
+        """Token ids on both sides; none for texts that the pieces don't spell out (byte-level tokens always do)."""
+        right, spelled = self.b.encode(texts), self.b.bytes.__getitem__
+        right = [ids if text and b"".join(map(spelled, ids)) == b" " + text.encode() else []
+                 for ids, text in zip(right, texts)]
+        return [self.a.encode(" " + text) if ids else [] for ids, text in zip(right, texts)], right
 
     def align(self, texts: list[str]) -> dict[str, pa.Array]:
         if len(self.known) > KNOWN_WINDOWS:
             self.forget()
         left, right = self.encode(texts)
         n_a, n_b = (np.array([len(ids) for ids in side], dtype=np.int64) for side in (left, right))
-        left, right = ([i for ids in side for i in ids] for side in (left, right))
-        a, b = np.array(left, dtype=np.int64), np.array(right, dtype=np.int64)
+        a, b = (np.fromiter(chain.from_iterable(side), dtype=np.int64) for side in (left, right))
         # texts lie end to end, so byte offsets are unique, and every text begins with a space
-        ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
-        begins_a, begins_b = ends_a - self.size_a[a], ends_b - self.size_b[b]
-        firsts = np.cumsum(n_a)[n_a > 0] - n_a[n_a > 0]
-        spaced_a, spaced_b = self.spaced_a[a], self.spaced_b[b]
-        anchors = np.intersect1d(begins_a[spaced_a], begins_b[spaced_b], assume_unique=True)
-        cuts_a = np.append(np.searchsorted(begins_a, anchors), len(a)).tolist()
-        cuts_b = np.append(np.searchsorted(begins_b, anchors), len(b)).tolist()
-        known, windows = self.known, []
-        for i, x, j, y in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:]):
-            window = tuple(left[i:x]), tuple(right[j:y])
-            place = known.get(window)
-            windows.append(self.learn(window) if place is None else place)
-        windows = np.array(windows, dtype=np.int64)
-        counts = np.array(self.counts, dtype=np.int64).reshape(-1, 3)
-        own = counts[windows]
-        # windows of each text, from the anchor at its first token on
-        bounds = np.zeros(len(texts) + 1, dtype=np.int64)
-        bounds[1:][n_a > 0] = np.append(np.searchsorted(cuts_a, firsts[1:]), len(windows)) if len(firsts) else 0
-        bounds = np.maximum.accumulate(bounds)
-        totals = np.concatenate([np.zeros((1, 3), dtype=np.int64), np.cumsum(own, axis=0)])
+        size_a, size_b = self.size_a[a], self.size_b[b]
+        begins_a, begins_b = np.cumsum(size_a) - size_a, np.cumsum(size_b) - size_b
+        anchors = np.intersect1d(begins_a[self.spaced_a[a]], begins_b[self.spaced_b[b]], assume_unique=True)
+        cuts_a = np.append(np.searchsorted(begins_a, anchors), len(a))
+        cuts_b = np.append(np.searchsorted(begins_b, anchors), len(b))
+        # the ids of both sides are a window's key; the second side's are marked
+        key_a, key_b = a.astype(np.uint32).tobytes(), (b | 1 << 31).astype(np.uint32).tobytes()
+        at_a, at_b = (4 * cuts_a).tolist(), (4 * cuts_b).tolist()
+        keys = [key_a[i:x] + key_b[j:y] for i, x, j, y in zip(at_a, at_a[1:], at_b, at_b[1:])]
+        new = {}
+        for place, key in enumerate(keys):
+            if key not in self.known:
+                self.known[key] = len(self.known)
+                new[place] = None
+        if new:
+            fresh = np.fromiter(new, dtype=np.int64)
+            take_a, _ = _spans(cuts_a[fresh], cuts_a[fresh + 1])
+            take_b, ends = _spans(cuts_b[fresh], cuts_b[fresh + 1])
+            last = np.zeros(len(take_b), dtype=bool)
+            last[ends - 1] = True
+            self.learn(a[take_a], b[take_b], last)
+        windows = np.fromiter(map(self.known.__getitem__, keys), dtype=np.int64, count=len(keys))
+        # a text's windows begin at its first token
+        bounds = np.searchsorted(cuts_a[:-1], np.append(0, np.cumsum(n_a)))
+        totals = np.concatenate([np.zeros((1, 3), dtype=np.int64), np.cumsum(self.counts[windows], axis=0)])
         totals = totals[bounds[1:]] - totals[bounds[:-1]]
-        groups = [";".join(map(self.groups.__getitem__, windows[i:j].tolist())) for i, j in zip(bounds[:-1], bounds[1:])]
-        pairs, times, ends = self.linked(windows, counts, np.repeat(np.arange(len(texts)), np.diff(bounds)), len(texts))
+        groups = list(map(self.groups.__getitem__, windows.tolist()))
+        groups = [";".join(groups[i:j]) for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+        pairs, times, ends = self.linked(windows, np.repeat(np.arange(len(texts)), np.diff(bounds)), len(texts))
         return {"n_a": pa.array(n_a), "n_b": pa.array(n_b), "n_groups": pa.array(totals[:, 0]),
                 "n_links": pa.array(totals[:, 1]), "groups": pa.array(groups, pa.string()),
                 "pairs": pa.ListArray.from_arrays(ends, pa.array(pairs)),
                 "times": pa.ListArray.from_arrays(ends, pa.array(times))}
 
-    def linked(self, windows: np.ndarray, counts: np.ndarray, text: np.ndarray, texts: int):
+    def linked(self, windows: np.ndarray, text: np.ndarray, texts: int):
         """Each text's distinct id pairs, how often it links them, and where its pairs begin and end."""
-        sizes = counts[:, 2]
-        begins = np.cumsum(sizes) - sizes
-        size = sizes[windows]
-        place = np.arange(size.sum()) + np.repeat(begins[windows] - np.cumsum(size) + size, size)
-        pairs, times = np.array(self.pairs, dtype=np.int64)[place], np.array(self.times, dtype=np.int64)[place]
-        text = np.repeat(text, size)
-        order = np.lexsort((pairs, text))
-        pairs, times, text = pairs[order], times[order], text[order]
-        new = np.ones(len(pairs), dtype=bool)
-        new[1:] = (pairs[1:] != pairs[:-1]) | (text[1:] != text[:-1])
-        first = np.flatnonzero(new)
-        times = np.add.reduceat(times, first) if len(first) else times
-        ends = np.searchsorted(text[first], np.arange(texts + 1)).astype(np.int32)
-        return pairs[first], times, pa.array(ends)
+        sizes = self.counts[:, 2]
+        ends = np.cumsum(sizes)
+        place, _ = _spans((ends - sizes)[windows], ends[windows])
+        text = np.repeat(text, sizes[windows])
+        pairs = self.pairs[place]
+        order, first, times = _tallied(pairs, text, self.times[place])
+        bounds = np.searchsorted(text[order][first], np.arange(texts + 1)).astype(np.int32)
+        return pairs[order][first], times, pa.array(bounds)
+
+
+def _spans(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from each begin up to its end, one span after the other, and where spans end among them."""
+    sizes = ends - begins
+    stops = np.cumsum(sizes)
+    return np.arange(sizes.sum()) + np.repeat(begins - stops + sizes, sizes), stops
+
+
+def _tallied(pairs: np.ndarray, owner: np.ndarray, times: np.ndarray | None = None):
+    """An order by owner and pair, the first place of each there, and how often each occurs."""
+    order = np.lexsort((pairs, owner))
+    one, two = pairs[order], owner[order]
+    new = np.ones(len(pairs), dtype=bool)
+    new[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+    first = np.flatnonzero(new)
+    if times is None:
+        return order, first, np.diff(first, append=len(pairs))
+    return order, first, np.add.reduceat(times[order], first) if len(first) else times
 
 
 COLUMNS = ("n_a long, n_b long, n_groups long, n_links long, groups string, "
