@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.lookups import with_values
 from marketlake.session import scratch_path
 
 ID_BYTES = 16
@@ -30,8 +31,6 @@ ID_BYTES = 16
 TREE_BYTES = 16 << 20
 #: A node's list of conversations is put together from blocks of at most 2 to this power.
 BLOCK_BITS = 10
-#: Parents that hold more than one in so many nodes are sent to every task; there are fewer than this.
-HOT_PARENTS = 1000
 
 _NONE = b"\xff" * 256
 
@@ -283,12 +282,9 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
     distinct = _folded(keys.join(owners.select("conv_id", F.col("first.depth").alias("own"), "leaves"), "conv_id")).select(
         "node", F.col("leaves").alias("n_leaves"), F.col("bytes").alias("once"))
 
-    parent = nodes.where("n_children > 0").select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"), "n_children")
-    many = F.col("n_children") * HOT_PARENTS > F.lit(nodes.count())
-    firsts = owners.select("first.node", "first.parent")
-    hot = F.broadcast(parent.where(many))
-    parents = firsts.join(hot, "parent").union(
-        firsts.join(hot, "parent", "left_anti").join(parent.where(~many), "parent")).select("node", "parent_conv_id")
+    parents = nodes.where("n_children > 0").select(
+        F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"), "n_children")
+    parents = with_values(owners.select("first.node", "first.parent"), parents, ["parent"], "n_children", nodes.count()).drop("parent")
 
     block = F.shiftright("conv_id", BLOCK_BITS)
     ends = (keys.groupBy("node", block.alias("block"))
