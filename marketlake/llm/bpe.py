@@ -9,7 +9,6 @@ time only.  Words that fail are merged from single bytes as usual.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import re
@@ -25,7 +24,7 @@ from tokenizers import Tokenizer
 from marketlake.llm.documents import table
 
 #: Words whose tokens a worker remembers.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 100_000
 #: Texts up to this character, and with general punctuation, are split here.
 LAST_COMMON = "\u017f"
 _NO_MERGE = 1 << 62
@@ -176,19 +175,10 @@ class WordBpe:
             yield ids.count(" ") + bool(ids), ids, " ".join(map(self.decoded.__getitem__, words))
 
 
-_LOADED: dict[str, WordBpe] = {}
-
-
-def _encoder(spec: str) -> WordBpe:
-    key = hashlib.sha256(spec.encode()).hexdigest()
-    if key not in _LOADED:
-        _LOADED[key] = WordBpe(spec)
-    return _LOADED[key]
-
-
-def _encode(spec, batch_chars: int = 1 << 21):
+def _encode(encoder, batch_chars: int = 1 << 21):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _encoder(spec.value)
+        # Spark drops a broadcast value, and the words it remembers, once a worker turns to other work
+        bpe = encoder.value
         for batch in batches:
             sizes = np.cumsum(batch.column("chars").to_numpy())
             cuts = np.unique(np.append(np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, batch_chars)),
@@ -218,11 +208,11 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(tokenizer, encoding="utf-8") as file:
-        spec = docs.sparkSession.sparkContext.broadcast(file.read())
+        encoder = docs.sparkSession.sparkContext.broadcast(WordBpe(file.read()))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
             .withColumn("chars", F.length("text").cast("long"))
-            .mapInArrow(_encode(spec), "doc_id long, n_tokens long, ids string, decoded string"))
+            .mapInArrow(_encode(encoder), "doc_id long, n_tokens long, ids string, decoded string"))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
