@@ -43,6 +43,15 @@ def test_one_near_copy_stays_without_usable_ids(spark):
     assert sorted(map(repr, (r.doc_id for r in kept))) == ["7", "None"]
 
 
+@pytest.mark.parametrize("name", FILTERS)
+def test_columns_of_any_name_come_back(spark, name):
+    rows = [r for r in made_up.documents(6, 20) if r[0] is not None]
+    docs = made_up.table(spark, rows).selectExpr("*", "concat('key ', doc_id) AS _id", "source AS _tag", "lang AS row")
+    kept = FILTERS[name](spark, docs, FOLDER)
+    assert kept.columns == docs.columns
+    assert all((r._id, r._tag, r.row, r.id, r.tag) == (f"key {r.doc_id}", r.source, r.lang, "x", 1) for r in kept.collect())
+
+
 @pytest.mark.parametrize("name", ["exact dedup", "near dedup", "benchmark decontamination"])
 def test_texts_of_equal_crc32_are_different_documents(spark, name):
     texts = ["plumless", "buckeroo"]
