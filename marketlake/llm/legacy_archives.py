@@ -32,14 +32,17 @@ END = "\r\n\r\n"
 
 
 def unpacked(content: bytes) -> Iterator[bytes]:
-    """The bytes of a file in pieces; gzip, with any number of members, is inflated."""
+    """The bytes of a file in pieces; gzip, with any number of members, is inflated as far as it is sound."""
     if content[:2] != b"\x1f\x8b":
         yield content
         return
-    while content:
+    while content[:2] == b"\x1f\x8b":  # padding may follow the last member
         inflate = zlib.decompressobj(31)
         while content and not inflate.eof:
-            yield inflate.decompress(content, BATCH_BYTES)
+            try:
+                yield inflate.decompress(content, BATCH_BYTES)
+            except zlib.error:
+                return
             content = inflate.unconsumed_tail or inflate.unused_data
             if not inflate.unconsumed_tail and not inflate.eof:
                 return  # the last member is cut short
@@ -61,12 +64,17 @@ def arc_records(path: str, content: bytes) -> Iterator[tuple]:
         if fields is None:  # filedesc: its length is last in every version
             if not values[0].startswith("filedesc:") or not values[-1].isdigit():
                 return
-            fields = file.read(int(values[-1])).decode("utf-8", "replace").split("\n")[1].split(" ")
+            version = file.read(int(values[-1])).decode("utf-8", "replace").split("\n")
+            if len(version) < 3:  # cut short
+                return
+            fields = version[1].split(" ")
             continue
         if len(values) != len(fields) or not values[-1].isdigit():
             return
         record = dict(zip(fields, values))
         block = file.read(int(record["Archive-length"]))
+        if len(block) < int(record["Archive-length"]):
+            return
         http, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
         day = record["Archive-date"].ljust(14, "0")
         yield (f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{at}')}>", record["URL"], record["IP-address"],
@@ -117,8 +125,9 @@ def _read(parse, names=_NAMES):
 def convert_arc(files: DataFrame) -> DataFrame:
     """WARC-style records of ARC files, given as ``path`` and ``content`` (plain or gzip).
 
-    Null, empty and foreign files give no records; a file that ends early gives
-    what it has.  Other columns are ignored.
+    ``path`` tells files apart: record ids come from it and from where a record
+    begins.  Null, empty and foreign files give no records; a damaged or cut file
+    gives the whole records before the damage.  Other columns are ignored.
     """
     return files.select("path", "content").mapInArrow(_read(arc_records), _RECORD)
 
@@ -159,3 +168,23 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of all WARC files in a folder; revisits have no payload of their own."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
     return files.select("path", "content").mapInArrow(_read(warc_records), _RECORD)
+
+
+def archive_again(files: DataFrame, key: Column, path: str) -> DataFrame:
+    """Convert ARC files into WARC files in the new folder ``path``, and read them back.
+
+    ``key`` is a record's own key, worked out from its columns, and null ones sort
+    first.  Of records with equal payloads the one with the largest key keeps it
+    as a ``response``, the others are a ``revisit``.
+
+    Returns one row per record: ``key``, ``payload_bytes`` and ``payload_digest``
+    (of the full payload, also for revisits), ``record_type``, and
+    ``refers_to_key``, the key of the record that a revisit refers to.
+    """
+    write_warc(mark_revisits(convert_arc(files), key), path)
+    records = read_warc(files.sparkSession, path).withColumn("key", key)
+    keepers = records.where("refers_to IS NULL").select(
+        F.col("record_id").alias("refers_to"), F.col("key").alias("refers_to_key"), F.col("payload_bytes").alias("kept_bytes"))
+    return records.select("key", "payload_bytes", "payload_digest", "record_type", "refers_to").join(
+        keepers, "refers_to", "left").select(
+        "key", F.coalesce("payload_bytes", "kept_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to_key")

@@ -9,7 +9,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.llm.legacy_archives import convert_arc, mark_revisits, read_warc, write_warc
+from marketlake.llm.legacy_archives import archive_again, convert_arc, mark_revisits, read_warc, write_warc
 
 FIELDS = {1: "URL IP-address Archive-date Content-type Archive-length",
           2: "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"}
@@ -70,3 +70,22 @@ def test_round_trip_keeps_equal_payloads_once(spark, tmp_path):
             assert (row.record_type, row.refers_to, bytes(row.payload)) == ("response", None, payload)
         else:
             assert (row.record_type, row.refers_to, row.payload) == ("revisit", first.record_id, None)
+
+
+def test_damage_ends_a_file_not_the_job(spark):
+    whole = arc(1, [b"first", b"second" * 1000])
+    packed = gzip.compress(whole)
+    rows = [("version block", whole[:90]), ("record", whole[:-500]), ("padding", gzip.compress(whole) + bytes(512)),
+            ("gzip head", packed[:4] + b"\xff" * 40), ("gzip tail", packed[:-6]), ("sound", whole)]
+    got = {}
+    for r in convert_arc(files(spark, rows)).select("url", "payload_bytes", "record_id").collect():
+        got.setdefault(r.payload_bytes, []).append(r.record_id)
+    assert len(got[5]) == len(set(got[5])) == 4 and len(got[6000]) == 3
+
+
+def test_archived_again(spark, tmp_path):
+    rows = [("a.arc", arc(1, [b"same", b"other"])), ("b.arc", arc(2, [b"same", b""]))]
+    key = F.concat(F.when(F.col("ip") != "", F.lit("k")), F.substring("url", -1, 1))
+    got = archive_again(files(spark, rows), key, str(tmp_path / "warc")).collect()
+    assert sorted((r.key, r.payload_bytes, r.record_type, r.refers_to_key or "") for r in got) == [
+        ("k0", 4, "response", ""), ("k0", 4, "revisit", "k0"), ("k1", 0, "response", ""), ("k1", 5, "response", "")]
