@@ -13,7 +13,6 @@ from marketlake.operators.mentions import mentions
 from marketlake.operators.quotes import in_universe, with_local_date
 from marketlake.plans import filings, prices
 from marketlake.plans.analytics import with_previous_close
-from marketlake.sources.sinks import replace_partitions
 from marketlake.sources.tables import read_table
 
 #: Days that a 52-week high or low looks at, the day itself included.
@@ -105,7 +104,8 @@ def company_snapshot(spark: SparkSession, root: str) -> DataFrame:
     dated = (read_table(spark, root, "articles")
              .select("url", "title", "summary", listing_date("date_text").alias("date"))
              .filter(F.col("date").isNotNull() & F.col("title").isNotNull()))
-    latest = F.struct((-F.unix_date("date")).alias("age"), "url", "title", F.col("summary").isNull().alias("bare"), "summary")
+    latest = F.struct((-F.unix_date("date")).alias("age"), F.col("url").isNull().alias("unnamed"), "url", "title",
+                      F.col("summary").isNull().alias("bare"), "summary")
     news = (mentions(dated, "title", tickers).groupBy(F.col("mentioned").alias("ticker"))
             .agg(F.min_by(F.struct("date", "url", "title", "summary"), latest).alias("_news")))
     close, before = F.col("_price.close"), F.col("_price.prev_close")
@@ -119,7 +119,7 @@ def company_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_company_snapshot(spark: SparkSession, root: str, out_path: str) -> DataFrame:
-    """Write the snapshot table, partitioned by sector; a rerun replaces its rows."""
+    """Write the snapshot table; a rerun replaces it whole, as it has one row per company."""
     snapshot = company_snapshot(spark, root)
-    replace_partitions(snapshot, out_path, ["sector"])
+    snapshot.write.mode("overwrite").parquet(out_path)
     return snapshot

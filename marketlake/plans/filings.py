@@ -292,12 +292,15 @@ def first_valid_filing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sniffed_entity(xml: Column) -> Column:
-    """Text of the first filled ``identifier`` element in the exchange's scheme, without parsing the document."""
+    """Text of the first filled ``identifier`` element in the exchange's scheme, without parsing the document.
+
+    It reaches from the end of the start tag to the closing tag, and holds no other element.
+    """
+    # each piece begins inside a start tag, and only text may come before the closing one
     elements = F.filter(F.transform(F.split(xml, "<identifier"), lambda rest, i: F.struct(
         i.alias("place"), F.substring_index(rest, ">", 1).alias("attributes"),
-        F.substring_index(F.substring_index(rest, "</identifier>", 1), ">", -1).alias("text"))),
-        lambda e: (e["place"] > 0) & e["attributes"].contains(f'scheme="{SNIFF_SCHEME}"')
-        & (e["text"] != "") & ~e["text"].contains("<"))
+        F.regexp_extract(rest, "^[^>]*>([^<]+)</identifier>", 1).alias("text"))),
+        lambda e: (e["place"] > 0) & e["attributes"].contains(f'scheme="{SNIFF_SCHEME}"') & (e["text"] != ""))
     return F.get(elements, F.lit(0))["text"]
 
 
