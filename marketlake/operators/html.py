@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import cloudpickle
 
+from marketlake.functions.urls import absolute
+
 # Executors get this module's code with each UDF (pickled by value), so they
 # need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -147,6 +149,33 @@ class _BodyParser(_TreeWalker):
             self.parts.append(data)
 
 
+class _LinkParser(HTMLParser):
+    """Collects the ``href`` of every ``a`` element, and of the first ``base`` element that has one."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.hrefs: list[str] = []
+        self.base: str | None = None
+
+    def handle_starttag(self, tag, attrs):
+        href = next(((value or "").strip() for name, value in attrs if name == "href"), None)
+        if href is not None and tag == "a":
+            self.hrefs.append(href)
+        elif href is not None and tag == "base" and self.base is None:
+            self.base = href
+
+
+def parse_links(html: str | None, url: str | None) -> list[dict]:
+    """The links of the page at ``url`` in document order, as written and as absolute URLs."""
+    if html is None:
+        return []
+    p = _LinkParser()
+    p.feed(html)
+    p.close()
+    base = url if p.base is None else absolute(p.base, url)
+    return [{"href": href, "url": absolute(href, base)} for href in p.hrefs]
+
+
 def parse_listing(html: str | None) -> dict:
     """Links (title, href) and date texts of the news items of one page."""
     if html is None:
@@ -178,6 +207,9 @@ LISTING_TYPE = T.StructType([
 ])
 
 
+LINKS_TYPE = T.ArrayType(T.StructType([T.StructField("href", T.StringType()), T.StructField("url", T.StringType())]))
+
+
 def _listing_parts(html: pd.Series) -> pd.DataFrame:
     parsed = [parse_listing(h) for h in html]
     return pd.DataFrame({"links": [p["links"] for p in parsed], "dates": [p["dates"] for p in parsed]})
@@ -187,10 +219,15 @@ def _body_text(html: pd.Series) -> pd.Series:
     return pd.Series([parse_body(h) for h in html], dtype=object)
 
 
+def _page_links(html: pd.Series, url: pd.Series) -> pd.Series:
+    return pd.Series([parse_links(h, u) for h, u in zip(html, url)], dtype=object)
+
+
 # The parsers are pure, but marking the UDFs non-deterministic keeps Catalyst
 # from copying them into pushed-down filters, so each page is parsed once.
 listing_parts = F.pandas_udf(_listing_parts, LISTING_TYPE).asNondeterministic()
 body_text = F.pandas_udf(_body_text, T.StringType()).asNondeterministic()
+page_links = F.pandas_udf(_page_links, LINKS_TYPE).asNondeterministic()
 
 
 def absolute_url(href: Column, base: str) -> Column:

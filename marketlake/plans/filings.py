@@ -86,14 +86,18 @@ def all_share_links(links: DataFrame) -> DataFrame:
             .select("url", "_f.year", "_f.period_code"))
 
 
-def newest_copy(links: DataFrame, archives: DataFrame) -> DataFrame:
-    """Per link, the downloaded copy with the greatest (modification_time, path).
+def all_copies(links: DataFrame, archives: DataFrame) -> DataFrame:
+    """Every downloaded copy that serves a link, repeated downloads included.
 
     Uses archive metadata only (Parquet reads no ``content`` for this).
     """
     files = archives.select("path", "modification_time", archive_file_name(F.col("path")).alias("_name"))
-    named = links.withColumn("_name", link_file_name(F.col("url")))
-    served = named.join(files, "_name", "inner")
+    return links.withColumn("_name", link_file_name(F.col("url"))).join(files, "_name", "inner").drop("_name")
+
+
+def newest_copy(links: DataFrame, archives: DataFrame) -> DataFrame:
+    """Per link, the downloaded copy with the greatest (modification_time, path)."""
+    served = all_copies(links, archives)
     keep = [c for c in links.columns if c != "url"]
     newest = F.max_by(F.struct("path", "modification_time"), F.struct("modification_time", "path"))
     return (served.groupBy("url", *keep).agg(newest.alias("_a"))
@@ -169,14 +173,16 @@ _SRC = [f"_src_{m}" for m in METRICS]
 
 
 def filing_records(links: DataFrame, archives: DataFrame, tickers: DataFrame,
-                   keep_empty: bool = False) -> DataFrame:
+                   keep_empty: bool = False, copies_of=newest_copy) -> DataFrame:
     """One record per link with a usable member: link columns, archive path,
     modification_time, ticker and metric sources.
 
+    ``copies_of`` chooses the downloads that are read for each link.
+
     With ``keep_empty`` a link whose newest copy has no usable member is kept
     with a null ticker, so a newer empty copy can replace an older record.
     """
-    copies = newest_copy(links, archives.select("path", "modification_time"))
+    copies = copies_of(links, archives.select("path", "modification_time"))
     # Archive bytes are large, so they are parsed where they are read and only
     # the records are joined.
     needed = possible_matches(archives, "path", copies)

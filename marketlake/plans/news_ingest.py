@@ -7,8 +7,8 @@ Steps (each a Spark operator):
 2. skip URLs already stored (left anti join) *before* any body is read or
    summarised;
 3. keep each URL's first sighting by (page fetched_at, crawl_id, pos);
-4. join the remaining URLs to their 200 pages, parse those bodies only, and
-   keep the earliest page with a body;
+4. parse the 200 pages of the remaining URLs where they are read, keep each
+   URL's earliest body, and join the two;
 5. summarise (pandas UDF, model loaded once per task) and append.
 """
 
@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.dates import UNKNOWN_DATE
 from marketlake.functions.text import summary_max_len, summary_min_len, word_count
+from marketlake.operators.dimensions import possible_matches
 from marketlake.operators.html import absolute_url, body_text, listing_parts
 from marketlake.operators.summarize import default_model, summarize
 from marketlake import schemas
+from marketlake.session import ensure_checkpoint_dir
 from marketlake.sources.sinks import append_new_rows, stored_or_empty, write_quarantine
 from marketlake.sources.tables import read_table
 
@@ -89,16 +91,15 @@ def with_earliest_body(candidates: DataFrame, article_pages: DataFrame) -> DataF
     """Candidates (one row per URL) with the body of the URL's earliest-fetched
     200 page that has one; candidates without such a page are dropped.
 
-    Pages are joined to the candidates before parsing, so only wanted pages
-    are parsed, and the candidate columns travel with the body through one
-    ordered pick (``min_by`` on ``fetched_at``) - the listing is parsed once.
+    Pages are parsed where they are read, after a filter that lets few unwanted
+    ones through, so bodies are shuffled and raw pages never are.  The candidates
+    are checkpointed, as the filter and the join both need them.
     """
-    cols = [c for c in candidates.columns if c != "url"]
-    pages = (article_pages.filter(F.col("status") == 200).select("url", "fetched_at", "html")
-             .join(candidates, "url", "inner"))
-    bodies = pages.select("url", "fetched_at", *cols, body_text("html").alias("body")).filter(F.col("body").isNotNull())
-    pick = F.min_by(F.struct(*cols, "body"), "fetched_at")
-    return bodies.groupBy("url").agg(pick.alias("_p")).select("url", "_p.*")
+    ensure_checkpoint_dir(candidates.sparkSession)
+    candidates = candidates.checkpoint()
+    pages = possible_matches(article_pages.filter(F.col("status") == 200).select("url", "fetched_at", "html"), "url", candidates)
+    bodies = pages.select("url", "fetched_at", body_text("html").alias("body")).filter(F.col("body").isNotNull())
+    return candidates.join(bodies.groupBy("url").agg(F.min_by("body", "fetched_at").alias("body")), "url")
 
 
 def with_summary(articles: DataFrame, model_factory=default_model) -> DataFrame:
@@ -193,10 +194,11 @@ def article_fetch_failures(spark: SparkSession, root: str) -> DataFrame:
 
 def fetch_failures(listing_pages: DataFrame, article_pages: DataFrame, stored: DataFrame) -> DataFrame:
     """Listed URLs that are not in ``stored`` and cannot be added, with the reason."""
-    urls = unseen(extract_items(listing_pages).select("url").distinct(), stored)
-    pages = article_pages.join(urls, "url", "left_semi")
+    ensure_checkpoint_dir(stored.sparkSession)
+    urls = unseen(extract_items(listing_pages).select("url").distinct(), stored).checkpoint()
+    pages = possible_matches(article_pages, "url", urls)
     ok = F.col("status") == 200
-    per_url = (pages.withColumn("_body", F.when(ok, body_text("html")))
+    per_url = (pages.select("url", "status", F.when(ok, body_text("html")).alias("_body"))
                     .groupBy("url")
                     .agg(F.count_if(ok).alias("_ok"),
                          F.count_if(ok & F.col("_body").isNotNull()).alias("_storable")))

@@ -22,6 +22,7 @@ from marketlake.functions.dates import (
     previous_year,
     utc_instant,
 )
+from marketlake.operators.dimensions import sized_broadcast
 from marketlake.operators.ohlcv import ohlcv
 from marketlake.operators.quotes import (
     in_universe,
@@ -221,7 +222,7 @@ def last_bar_per_ticker(spark: SparkSession, root: str) -> DataFrame:
     members = in_universe(quotes, tickers)
     last = (members.groupBy("ticker").agg(F.max("ts").alias("_last_ts"))
                    .select(F.col("ticker").alias("_t"), local_date("_last_ts").alias("_last_date")))
-    on_last = (members.join(F.broadcast(last),(members["ticker"] == last["_t"]) & (local_date(members["ts"]) == last["_last_date"]), "left_semi"))
+    on_last = (members.join(sized_broadcast(last), (members["ticker"] == last["_t"]) & (local_date(members["ts"]) == last["_last_date"]), "left_semi"))
     return bars_by_date(once_per_seq(nan_to_null(on_last)))
 
 

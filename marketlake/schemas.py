@@ -73,6 +73,12 @@ FILING_ARCHIVES = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+PAGES = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("html", T.StringType()),
+])
+
 BY_NAME = {
     "tickers": TICKERS,
     "quotes": QUOTES,
@@ -81,6 +87,7 @@ BY_NAME = {
     "articles": ARTICLES,
     "filing_links": FILING_LINKS,
     "filing_archives": FILING_ARCHIVES,
+    "pages": PAGES,
 }
 
 METRIC_COLUMNS = [

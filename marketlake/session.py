@@ -1,8 +1,9 @@
 """Session helpers: where jobs keep checkpoints and scratch tables.
 
 Jobs read the shared checkpoint folder the cluster names in
-``spark.checkpoint.dir``.  Only when it is unset (local runs and tests) is a
-fresh folder under the system temporary directory used.
+``spark.checkpoint.dir``.  In local mode a fresh folder under the system
+temporary directory stands in for it; on a cluster, where executors could not
+read that, an unset folder is an error.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} must name a folder that the driver and all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketlake-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
     return root

@@ -101,6 +101,14 @@ def test_snapshot_rerun_replaces_rows(spark, sf0001, tmp_dir):
     assert spark.read.parquet(f"{tmp_dir}/snapshot").count() == rows
 
 
+def test_snapshot_follows_a_change_of_sector(spark, sf0001, tmp_dir, monkeypatch):
+    # The only company of its sector, made up for the test, moves to another one.
+    for sector in ("old", "new"):
+        monkeypatch.setattr(company_reports, "company_snapshot", lambda *_: spark.createDataFrame([("MILL", sector)], "ticker string, sector string"))
+        company_reports.run_company_snapshot(spark, sf0001, f"{tmp_dir}/moved")
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_dir}/moved").collect()] == [("MILL", "new")]
+
+
 # Made-up date texts and the date each one names.
 DATE_TEXTS = [
     ("2021-05-15", (2021, 5, 15)), ("2021-05-15T08:00", (2021, 5, 15)), (" 2021-05-15 08:41", (2021, 5, 15)),

@@ -3,6 +3,8 @@ SparkContext only when the session names none."""
 
 from __future__ import annotations
 
+import pytest
+
 from marketlake import session as S
 
 
@@ -18,8 +20,8 @@ class _Conf:
 
 
 class _Context:
-    def __init__(self):
-        self.dir = None
+    def __init__(self, master="local[2]"):
+        self.dir, self.master = None, master
 
     def getCheckpointDir(self):
         return self.dir
@@ -45,3 +47,10 @@ def test_unset_folder_falls_back_without_changing_settings():
     root = S.checkpoint_root(s)
     assert root.startswith("file:") and root == s.sparkContext.getCheckpointDir()
     assert S.checkpoint_root(s) == root
+
+
+def test_cluster_needs_a_shared_folder():
+    s = _Session(None)
+    s.sparkContext = _Context("spark://head:7077")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        S.checkpoint_root(s)
