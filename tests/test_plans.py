@@ -35,7 +35,7 @@ def test_rollup_scan_reads_only_needed_columns(spark, sf001):
     assert "dividends" not in schema and "fetched_at" not in schema and "stock_splits" not in schema
 
 
-@pytest.mark.parametrize("query,udf", [(news_ingest.news_ingest, "_listing_parts"),
+@pytest.mark.parametrize("query,udf", [(news_ingest.first_listing_per_url, "_listing_parts"),
                                        (news_ingest.news_ingest, "_body_text"),
                                        (filings.filing_ingest, "_archive_contents"),
                                        (filings.filing_ingest, "_instance_parts"),
@@ -57,3 +57,13 @@ def test_archive_bytes_are_not_shuffled(spark, sf001, broadcast_bytes):
         if "Exchange" in line:
             assert "content" not in line
     assert len(re.findall(r"ArrowEvalPython \[_archive_contents", plan)) == 1
+
+
+@pytest.mark.parametrize("query", [news_ingest.news_ingest, news_ingest.article_summaries, news_ingest.news_crawl_replay,
+                                   news_ingest.article_fetch_failures])
+def test_raw_article_pages_are_not_shuffled(spark, sf001, query):
+    df = query(spark, sf001)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    moved = re.findall(r"\) (?:Exchange|BroadcastExchange)\nInput \[\d+\]: \[([^\n]*)\]", plan)
+    assert moved and not any("html" in columns for columns in moved)
+    assert "_listing_parts" not in plan and len(set(re.findall(r"_body_text\(html#\d+\)", plan))) == 1

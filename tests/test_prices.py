@@ -30,10 +30,10 @@ FIXTURE_QUOTES = [
     ("MILL.JK", _ts(2024, 1, 31, 17), 118.0, 119.0, 111.0, 112.0, 300, 0.0, 0.0, 4, _ts(2024, 2, 1, 1)),
     ("MILL.JK", _ts(2024, 1, 31, 17), 118.0, 119.0, 111.0, 112.0, 300, 0.0, 0.0, 5, _ts(2024, 2, 1, 2)),
     ("MILL.JK", _ts(2024, 1, 31, 17), 118.0, 119.0, 111.0, 112.0, 300, 0.0, 0.0, 5, _ts(2024, 2, 1, 2)),
-    ("DOCK.JK", _ts(2024, 1, 1, 17), None, 12.0, 9.0, 11.0, 10, 0.0, 0.0, 6, _ts(2024, 1, 2, 1)),
-    ("DOCK.JK", _ts(2024, 1, 30, 17), 11.0, 13.0, 10.0, 12.0, None, 0.0, 0.0, 7, _ts(2024, 1, 31, 1)),
+    ("PIER.JK", _ts(2024, 1, 1, 17), None, 12.0, 9.0, 11.0, 10, 0.0, 0.0, 6, _ts(2024, 1, 2, 1)),
+    ("PIER.JK", _ts(2024, 1, 30, 17), 11.0, 13.0, 10.0, 12.0, None, 0.0, 0.0, 7, _ts(2024, 1, 31, 1)),
     ("GONE.JK", _ts(2024, 1, 31, 17), 1.0, 1.0, 1.0, 1.0, 1, 0.0, 0.0, 8, _ts(2024, 2, 1, 1)),
-    ("DOCK.JK", _ts(2024, 1, 2, 3), 12.0, float("nan"), 9.5, 11.5, 5, float("nan"), 0.0, 9, _ts(2024, 1, 2, 4)),
+    ("PIER.JK", _ts(2024, 1, 2, 3), 12.0, float("nan"), 9.5, 11.5, 5, float("nan"), 0.0, 9, _ts(2024, 1, 2, 4)),
 ]
 
 
@@ -41,7 +41,7 @@ FIXTURE_QUOTES = [
 def fixture_root(spark, tmp_dir):
     spark.createDataFrame(FIXTURE_QUOTES, schemas.QUOTES).write.parquet(f"{tmp_dir}/quotes.parquet")
     tickers = [("MILL", 1, "PT A Tbk", "Energi", dt.date(2000, 1, 1), True),
-               ("DOCK", 2, "PT B Tbk", "Energi", dt.date(2000, 1, 1), True)]
+               ("PIER", 2, "PT B Tbk", "Energi", dt.date(2000, 1, 1), True)]
     spark.createDataFrame(tickers, schemas.TICKERS).write.parquet(f"{tmp_dir}/tickers.parquet")
     return tmp_dir
 
@@ -60,7 +60,7 @@ def test_monthly_bars_in_jakarta_time(spark, fixture_root):
     bars = prices.monthly_bars(spark, fixture_root, as_of="2024-02-01T00:00:00")
     assert _rows(bars, "ticker", "year", "month", "open", "high", "low", "close", "volume") == [
         ("MILL.JK", 2024, 1, 100.0, 120.0, 95.0, 118.0, 300),
-        ("DOCK.JK", 2024, 1, None, 13.0, 9.0, 12.0, 15),
+        ("PIER.JK", 2024, 1, None, 13.0, 9.0, 12.0, 15),
     ]
 
 
@@ -69,7 +69,7 @@ def test_yearly_bars(spark, fixture_root):
     assert _rows(before, "ticker", "year", "open", "close", "volume") == [("MILL.JK", 2023, 90.0, 94.0, 50)]
     after = prices.yearly_bars(spark, fixture_root, as_of="2025-01-01T00:00:00")
     assert _rows(after, "ticker", "open", "high", "low", "close", "volume") == [
-        ("MILL.JK", 100.0, 120.0, 95.0, 112.0, 900), ("DOCK.JK", None, 13.0, 9.0, 12.0, 15)]
+        ("MILL.JK", 100.0, 120.0, 95.0, 112.0, 900), ("PIER.JK", None, 13.0, 9.0, 12.0, 15)]
 
 
 def test_universe_rows_drop_copies_nan_and_unknown(spark, fixture_root):
