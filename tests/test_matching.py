@@ -37,4 +37,4 @@ def test_mentions_with_boundaries_and_odd_codes(spark):
               ("u4", "MILL2 bukan"), ("u5", "saham TO-Y naik"), ("u6", "XTO-Y bukan"), ("u7", None), ("u8", "")]
     df = spark.createDataFrame(titles, "url string, title string")
     got = sorted((r.url, r.mentioned) for r in mentions(df, "title", t).collect())
-    assert got == [("u1", "MILL"), ("u2", "MILL"), ("u2", "DOCK"), ("u5", "TO-Y")]
+    assert got == [("u1", "MILL"), ("u2", "DOCK"), ("u2", "MILL"), ("u5", "TO-Y")]
