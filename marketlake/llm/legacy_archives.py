@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Records that one WARC file holds at most.
-RECORDS_PER_FILE = 20_000
+#: Records that one WARC file holds at most: about 200 MB of usual pages, as a file is read back in one piece.
+RECORDS_PER_FILE = 2_000
 #: Bytes of payload that a task hands on at a time.
 BATCH_BYTES = 8 << 20
 
@@ -48,31 +48,53 @@ def unpacked(content: bytes) -> Iterator[bytes]:
                 return  # the last member is cut short
 
 
+class _Pieces(io.RawIOBase):
+    """A file over bytes that come in pieces, of which it holds one at a time."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self.pieces, self.rest = pieces, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while not self.rest:
+            piece = next(self.pieces, None)
+            if piece is None:
+                return 0
+            self.rest = memoryview(piece)
+        n = min(len(buffer), len(self.rest))
+        buffer[:n], self.rest = self.rest[:n], self.rest[n:]
+        return n
+
+
 def digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
 def arc_records(path: str, content: bytes) -> Iterator[tuple]:
     """The records of an ARC file after its version block; a damaged tail ends the file."""
-    data = b"".join(unpacked(content))
-    file, fields = io.BytesIO(data), None
+    file, fields, end = io.BufferedReader(_Pieces(unpacked(content))), None, 0
     while header := file.readline():
-        at = file.tell() - len(header)
+        at, end = end, end + len(header)
         if not header.strip():
             continue  # records are separated by a newline
         values = header.decode("utf-8", "replace").rstrip("\r\n").split(" ")
         if fields is None:  # filedesc: its length is last in every version
             if not values[0].startswith("filedesc:") or not values[-1].isdigit():
                 return
-            version = file.read(int(values[-1])).decode("utf-8", "replace").split("\n")
-            if len(version) < 3:  # cut short
+            version = file.read(int(values[-1]))
+            end += len(version)
+            lines = version.decode("utf-8", "replace").split("\n")
+            if len(lines) < 3:  # cut short
                 return
-            fields = version[1].split(" ")
+            fields = lines[1].split(" ")
             continue
         if len(values) != len(fields) or not values[-1].isdigit():
             return
         record = dict(zip(fields, values))
         block = file.read(int(record["Archive-length"]))
+        end += len(block)
         if len(block) < int(record["Archive-length"]):
             return
         http, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)

@@ -9,7 +9,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.llm.legacy_archives import archive_again, convert_arc, mark_revisits, read_warc, write_warc
+from marketlake.llm.legacy_archives import BATCH_BYTES, arc_records, archive_again, convert_arc, mark_revisits, read_warc, write_warc
 
 FIELDS = {1: "URL IP-address Archive-date Content-type Archive-length",
           2: "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"}
@@ -83,6 +83,14 @@ def test_damage_ends_a_file_not_the_job(spark):
     assert len(got[5]) == len(set(got[5])) == 4 and len(got[6000]) == 3
 
 
+def test_records_longer_than_a_piece():
+    """Offsets, and with them record ids, are the same whether a file is packed or not."""
+    payloads = [b"x" * (BATCH_BYTES + 5), b"", b"y" * (2 * BATCH_BYTES), b"last"]
+    plain = list(arc_records("a.arc", arc(1, payloads)))
+    assert [r[6] for r in plain] == payloads
+    assert plain == list(arc_records("a.arc", gzip.compress(arc(1, payloads), 1)))
+
+
 def test_archived_again(spark, tmp_path):
     rows = [("a.arc", arc(1, [b"same", b"other"])), ("b.arc", arc(2, [b"same", b""]))]
     key = F.concat(F.when(F.col("ip") != "", F.lit("k")), F.substring("url", -1, 1))
