@@ -49,20 +49,24 @@ def adjusted_bars(spark: SparkSession, root: str) -> DataFrame:
     return adjusted(universe_rows(read_table(spark, root, "quotes"), read_table(spark, root, "tickers")))
 
 
-def sector_indices(spark: SparkSession, root: str) -> DataFrame:
-    """Daily index of the market (null sector) and of each sector: the mean of its companies' returns, chained from 100.
+def daily_returns(rows: DataFrame) -> DataFrame:
+    """``ticker``, ``date`` and ``change`` of adjusted closes between neighbouring trading dates.
 
-    A return spans two neighbouring trading dates, on which some ticker traded a volume.
+    On a trading date some ticker traded a volume.  Tickers have no return where either close is missing.
     """
-    quotes, tickers = read_table(spark, root, "quotes"), read_table(spark, root, "tickers")
-    rows = universe_rows(quotes, tickers)
     calendar = with_local_date(rows.where("volume > 0")).select("date").distinct()
     calendar = sized_broadcast(calendar.withColumn("_n", F.row_number().over(Window.orderBy("date"))))  # some 250 a year
     last = F.lag(F.struct("_n", "close")).over(Window.partitionBy("ticker").orderBy("date"))
     closes = adjusted(rows).join(calendar, "date").withColumn("_last", last)
     change = F.when((F.col("_last._n") == F.col("_n") - 1) & (F.col("_last.close") != 0), F.col("close") / F.col("_last.close") - 1)
+    return closes.select("ticker", "date", change.alias("change")).where("change IS NOT NULL")
+
+
+def sector_indices(spark: SparkSession, root: str) -> DataFrame:
+    """Daily index of the market (null sector) and of each sector: the mean of its companies' returns, chained from 100."""
+    quotes, tickers = read_table(spark, root, "quotes"), read_table(spark, root, "tickers")
     sectors = sized_broadcast(tickers.select(F.col("ticker").alias("_code"), "sector"))
-    returns = (closes.select("ticker", "date", change.alias("_change")).where("_change IS NOT NULL")
+    returns = (daily_returns(universe_rows(quotes, tickers)).withColumnRenamed("change", "_change")
                .join(sectors, bare_ticker("ticker") == F.col("_code")))
     groups = (returns.groupingSets([["sector", "date"], ["date"]], "sector", "date")
               .agg(F.count("_change").alias("tickers"), F.avg("_change").alias("change")))

@@ -31,3 +31,18 @@ SELECT CASE grouping(sector, year, month) WHEN 0 THEN 'sector_month' WHEN 4 THEN
        count(DISTINCT ticker) AS tickers, count(DISTINCT d) AS dates
 FROM traded GROUP BY GROUPING SETS ((sector, year, month), (year, month), (sector), ()) HAVING count(*) > 0
 """
+
+TICKER_CORRELATIONS_SQL = _UNIVERSE + f""", calendar AS (
+  SELECT d AS date, row_number() OVER (ORDER BY d) AS n FROM (SELECT DISTINCT d FROM u WHERE volume > 0)
+), adjusted AS ({ADJUSTED_BARS_SQL}), closes AS (
+  SELECT ticker, date, n, close, lag(n) OVER w AS last_n, lag(close) OVER w AS last_close
+  FROM adjusted JOIN calendar USING (date) WINDOW w AS (PARTITION BY ticker ORDER BY date)
+), returns AS (
+  SELECT ticker, date, close / last_close - 1 AS change FROM closes
+  WHERE last_n = n - 1 AND last_close <> 0 AND close IS NOT NULL
+)
+SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS dates,
+       CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+FROM returns a JOIN returns b ON a.date = b.date AND a.ticker < b.ticker
+GROUP BY a.ticker, b.ticker HAVING count(*) >= 3
+"""
