@@ -50,15 +50,16 @@ def correlate(held: np.ndarray, changes: np.ndarray, i: np.ndarray, j: np.ndarra
     return i, j, n.astype(np.int64), np.clip(value, -1, 1)
 
 
-def pair_correlations(returns: DataFrame, min_dates: int = MIN_DATES, block: int = BLOCK) -> DataFrame:
+def pair_correlations(returns: DataFrame, companies: int, min_dates: int = MIN_DATES, block: int = BLOCK) -> DataFrame:
     """Pearson correlation of each pair of tickers over the dates on which both have a return.
 
-    ``returns`` has ``ticker``, ``date`` and ``change``, once per ticker and date.
+    ``returns`` has ``ticker``, ``date`` and ``change``, once per ticker and date;
+    ``companies``, about how many tickers there are, only decides the number of blocks.
     Pairs with fewer than ``min_dates`` common dates are left out; the correlation
     is null where one side's returns are all equal.
     """
     series = returns.groupBy("ticker").agg(F.collect_list(F.struct(F.unix_date("date").alias("day"), "change")).alias("s"))
-    blocks = max(1, math.ceil(returns.select("ticker").distinct().count() / block))
+    blocks = max(1, math.ceil(companies / block))
     own = F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)),
                         lambda other: F.struct(F.least(other, "block").alias("low"), F.greatest(other, "block").alias("high")))
@@ -87,4 +88,5 @@ def pair_correlations(returns: DataFrame, min_dates: int = MIN_DATES, block: int
 
 def ticker_correlations(spark: SparkSession, root: str) -> DataFrame:
     """For each pair of companies, how closely their daily returns follow one another."""
-    return pair_correlations(daily_returns(universe_rows(read_table(spark, root, "quotes"), read_table(spark, root, "tickers"))))
+    tickers = read_table(spark, root, "tickers")
+    return pair_correlations(daily_returns(universe_rows(read_table(spark, root, "quotes"), tickers)), tickers.count())

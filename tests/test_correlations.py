@@ -27,7 +27,7 @@ SERIES = {"a": {1: 0.1, 2: -0.1, 3: 0.2, 4: 0.05}, "b": {1: 0.2, 2: -0.2, 3: 0.4
 def test_pairs_do_not_depend_on_blocks(spark, block):
     rows = [(t, dt.date(2024, 1, day), x) for t, days in SERIES.items() for day, x in days.items()]
     got = {(r.ticker_a, r.ticker_b): (r.dates, r.correlation)
-           for r in pair_correlations(spark.createDataFrame(rows, "ticker string, date date, change double"), block=block).collect()}
+           for r in pair_correlations(spark.createDataFrame(rows, "ticker string, date date, change double"), len(SERIES), block=block).collect()}
     want = {}
     for a in SERIES:
         for b in SERIES:
@@ -42,4 +42,4 @@ def test_pairs_do_not_depend_on_blocks(spark, block):
 
 
 def test_no_returns(spark):
-    assert pair_correlations(spark.createDataFrame([], "ticker string, date date, change double")).collect() == []
+    assert pair_correlations(spark.createDataFrame([], "ticker string, date date, change double"), 0).collect() == []
