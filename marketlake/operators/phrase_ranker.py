@@ -16,13 +16,15 @@ import sys
 from collections import Counter
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.pieces import pieces
+
 # Executors get this module's code with each UDF (pickled by value), so they
 # need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -52,26 +54,33 @@ def phrases(text: str) -> Iterator[tuple[int, list[str], list[float]]]:
         at = end
 
 
-def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each phrase how many of its words the summary has, and how many it lacks; repeats match one to one."""
     for batch in batches:
-        rows = []
-        for body, summary in zip(batch["body"], batch["summary"]):
-            left = Counter(summary.lower().split())
-            for _, words, features in phrases(body):
-                held = 0
-                for word in words:
-                    if left[word.lower()] > 0:
-                        left[word.lower()] -= 1
-                        held += 1
-                rows += [(label, float(count), features) for label, count in ((1.0, held), (0.0, len(words) - held)) if count]
-        yield pd.DataFrame(rows, columns=["label", "weight", "features"])
+        for bodies, summaries in pieces(batch.column("body"), batch.column("summary")):
+            labels, weights, values = [], [], []
+            for body, summary in zip(bodies, summaries):
+                left = Counter(summary.lower().split())
+                for _, words, features in phrases(body):
+                    held = 0
+                    for word in words:
+                        if left[word.lower()] > 0:
+                            left[word.lower()] -= 1
+                            held += 1
+                    for label, count in ((1.0, held), (0.0, len(words) - held)):
+                        if count:
+                            labels.append(label)
+                            weights.append(float(count))
+                            values.append(features)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(labels, pa.float64()), pa.array(weights, pa.float64()), pa.array(values, pa.list_(pa.float64()))],
+                names=["label", "weight", "features"])
 
 
 def fit_ranker(pairs: DataFrame) -> LogisticRegressionModel | None:
     """Fit the phrase ranker on all rows of ``pairs`` (``body`` and its good ``summary``); None without any."""
     examples = (pairs.where("body IS NOT NULL AND summary IS NOT NULL").select("body", "summary")
-                .mapInPandas(_examples, "label double, weight double, features array<double>")
+                .mapInArrow(_examples, "label double, weight double, features array<double>")
                 .withColumn("features", array_to_vector("features")))
     if examples.isEmpty():
         return None

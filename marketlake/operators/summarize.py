@@ -1,4 +1,4 @@
-"""Article summarisation as an iterator pandas UDF.
+"""Article summarisation as an iterator Arrow UDF.
 
 The model is pluggable: ``model_factory()`` is called once per task (not per
 row) and returns ``summarise(text, max_words, min_words) -> str``.  Any
@@ -16,12 +16,14 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import cloudpickle
 
+from marketlake.operators.pieces import pieces
+
 # Executors get this module's code with each UDF (pickled by value), so they
 # need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -73,20 +75,22 @@ def summarize(body: Column, max_len: Column, min_len: Column,
               model_factory: Callable[[], SummaryModel] = default_model) -> Column:
     """Struct ``(summary, is_fallback)`` for each body."""
 
-    def _summarize(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    def _summarize(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         model = model_factory()
-        for texts, hi, lo in batches:
-            summaries, fallback = [], []
-            for text, mx, mn in zip(texts, hi, lo):
-                try:
-                    summaries.append(model(text, int(mx), int(mn)))
-                    fallback.append(False)
-                except Exception:
-                    summaries.append(text)
-                    fallback.append(True)
-            yield pd.DataFrame({"summary": summaries, "is_fallback": fallback})
+        for batch in batches:
+            for texts, hi, lo in pieces(*batch):
+                summaries, fallback = [], []
+                for text, mx, mn in zip(texts, hi, lo):
+                    try:
+                        summaries.append(model(text, int(mx), int(mn)))
+                        fallback.append(False)
+                    except Exception:
+                        summaries.append(text)
+                        fallback.append(True)
+                yield pa.StructArray.from_arrays([pa.array(summaries, pa.string()), pa.array(fallback, pa.bool_())],
+                                                 names=["summary", "is_fallback"])
 
     # Non-deterministic to Catalyst so the model call is never duplicated
     # into another operator; it runs once per body.
-    udf = F.pandas_udf(_summarize, SUMMARY_TYPE).asNondeterministic()
+    udf = F.arrow_udf(_summarize, SUMMARY_TYPE).asNondeterministic()
     return udf(body, max_len, min_len)

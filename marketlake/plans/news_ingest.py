@@ -9,7 +9,7 @@ Steps (each a Spark operator):
 3. keep each URL's first sighting by (page fetched_at, crawl_id, pos);
 4. parse the 200 pages of the remaining URLs where they are read, keep each
    URL's earliest body, and join the two;
-5. summarise (pandas UDF, model loaded once per task) and append.
+5. summarise (Arrow UDF, model loaded once per task) and append.
 """
 
 from __future__ import annotations
